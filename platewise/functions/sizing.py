@@ -1,0 +1,20 @@
+"""Join-side sizing.
+
+A side is broadcast only after its row count has been checked against a
+bound; beyond the bound the join stays a shuffle join, which Spark's adaptive
+execution may still turn into a broadcast at run time when it is small.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension sides up to this many rows are broadcast (a catalog row is < 1 KB).
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
