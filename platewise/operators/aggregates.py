@@ -105,3 +105,32 @@ def bucket_features(kept: DataFrame, minutes: int = 5) -> DataFrame:
         )
     )
     return agg.withColumn("calories_per_user", safe_ratio("total_calories", "distinct_users"))
+
+
+def user_habits(kept: DataFrame) -> DataFrame:
+    """Per diner: active days, lines, lines per day, weekend share, calorie variation, weekend ratio.
+
+    Lines are first reduced to one row per diner-day, so the per-diner
+    aggregate sees at most one row per calendar day.
+    """
+    dated = kept.where(F.col("date").isNotNull())
+    weekend = F.weekday("date") >= 5
+    days = dated.groupBy("user_id", "date").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("total_calories").alias("calories")
+    ).withColumn("weekend", weekend)
+    per_user = days.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("active_days"),
+        F.sum("lines").alias("lines"),
+        F.sum(F.when(F.col("weekend"), F.col("lines")).otherwise(0)).alias("weekend_lines"),
+        F.stddev_samp("calories").alias("sd"),
+        F.avg("calories").alias("mean"),
+        F.avg(F.when(F.col("weekend"), F.col("calories"))).alias("weekend_mean"),
+        F.avg(F.when(~F.col("weekend"), F.col("calories"))).alias("weekday_mean"),
+    )
+    return per_user.select(
+        "user_id", "active_days", "lines",
+        (F.col("lines") / F.col("active_days")).alias("lines_per_active_day"),
+        (F.col("weekend_lines") / F.col("lines")).alias("weekend_share"),
+        safe_ratio("sd", "mean").alias("calorie_cv"),
+        safe_ratio("weekend_mean", "weekday_mean").alias("weekend_ratio"),
+    )

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from platewise.plans import anomaly_jobs_sql as anomaly
 from platewise.plans import meal_tables_sql as meals
+from platewise.plans import source_jobs_sql as sources
 
 ORACLES: dict[str, str] = {
     "combine_meals": meals.COMBINE_MEALS_SQL,
@@ -52,4 +53,17 @@ ORACLES: dict[str, str] = {
     "anomaly_report": anomaly.ANOMALY_REPORT_SQL,
     "score_diagnostics": anomaly.SCORE_DIAGNOSTICS_SQL,
     "temporal_stability": anomaly.TEMPORAL_STABILITY_SQL,
+    "payload_extract": sources.PAYLOAD_EXTRACT_SQL,
+    "engine_reconcile": sources.ENGINE_RECONCILE_SQL,
+    "extraction_plan": sources.EXTRACTION_PLAN_SQL,
+    "resume_point": sources.RESUME_POINT_SQL,
+    "file_inventory": sources.FILE_INVENTORY_SQL,
+    "latest_artifact": sources.LATEST_ARTIFACT_SQL,
+    "food_features": sources.FOOD_FEATURES_SQL,
+    "repair_repeated_decimal": sources.REPAIR_REPEATED_DECIMAL_SQL,
+    "user_habits": sources.USER_HABITS_SQL,
+    "forecast": sources.FORECAST_SQL,
+    "forecast_metrics": sources.FORECAST_METRICS_SQL,
+    "html_links": sources.HTML_LINKS_SQL,
+    "html_nutrition": sources.HTML_NUTRITION_SQL,
 }
