@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from platewise.plans import anomaly_jobs_sql as anomaly
 from platewise.plans import meal_tables_sql as meals
+from platewise.plans import recommend_jobs_sql as recs
 from platewise.plans import source_jobs_sql as sources
 
 ORACLES: dict[str, str] = {
@@ -66,4 +67,18 @@ ORACLES: dict[str, str] = {
     "forecast_metrics": sources.FORECAST_METRICS_SQL,
     "html_links": sources.HTML_LINKS_SQL,
     "html_nutrition": sources.HTML_NUTRITION_SQL,
+    "quantity_ratings": recs.QUANTITY_RATINGS_SQL,
+    "frequency_ratings": recs.FREQUENCY_RATINGS_SQL,
+    "balance_ratings": recs.BALANCE_RATINGS_SQL,
+    "catalog_overlap": recs.CATALOG_OVERLAP_SQL,
+    "user_similarity": recs.USER_SIMILARITY_SQL,
+    "user_cf": recs.USER_CF_SQL,
+    "item_similarity": recs.ITEM_SIMILARITY_SQL,
+    "item_cf": recs.ITEM_CF_SQL,
+    "hybrid_cf": recs.HYBRID_CF_SQL,
+    "centered_cf": recs.CENTERED_CF_SQL,
+    "food_vectors": recs.FOOD_VECTORS_SQL,
+    "food_similarity": recs.FOOD_SIMILARITY_SQL,
+    "user_profiles": recs.USER_PROFILES_SQL,
+    "content_recommendations": recs.CONTENT_RECOMMENDATIONS_SQL,
 }
