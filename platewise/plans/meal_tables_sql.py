@@ -311,3 +311,23 @@ ATTACH_TYPE_BY_NAME_SQL = PRELUDE + "SELECT meal_record_id, food_name, food_type
 
 ATTACH_TYPE_BY_ID_SQL = PRELUDE + """
 SELECT k.meal_record_id, k.food_id, c.food_type FROM kept k LEFT JOIN food_catalog c ON k.food_id = c.food_id"""
+
+_REFRESH_COUNTS = [
+    ("combine_meals", "combined"), ("clean_meals", "kept"), ("reject_log", "judged WHERE reject_reason IS NOT NULL"),
+    ("daily_per_user_mean", "daily"), ("user_daily_totals", "user_daily"),
+    ("daily_food_mean", "(SELECT DISTINCT date, food_name FROM kept)"),
+    ("user_type_totals", "(SELECT DISTINCT user_id, food_type FROM kept_typed)"),
+    ("weekday_rolling", "weekday_roll"), ("user_rolling", "user_roll"),
+    ("type_share", "(SELECT DISTINCT user_id, food_type FROM kept_typed)"),
+    ("daily_pct_change", "weekday_roll"), ("user_pct_change", "user_roll"),
+]
+
+MONTHLY_REFRESH_SQL = PRELUDE + "\nUNION ALL ".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {src}) AS row_count" for name, src in _REFRESH_COUNTS
+)
+
+PARTITIONED_PUBLISH_SQL = PRELUDE + """
+SELECT meal_record_id, user_id, date, 'calories' AS nutrient, total_calories AS value FROM kept
+UNION ALL SELECT meal_record_id, user_id, date, 'lipids', total_lipids FROM kept
+UNION ALL SELECT meal_record_id, user_id, date, 'carbs', total_carbs FROM kept
+UNION ALL SELECT meal_record_id, user_id, date, 'protein', total_protein FROM kept"""

@@ -43,6 +43,8 @@ ORACLES: dict[str, str] = {
     "meal_calendar_parts": meals.MEAL_CALENDAR_PARTS_SQL,
     "attach_type_by_name": meals.ATTACH_TYPE_BY_NAME_SQL,
     "attach_type_by_id": meals.ATTACH_TYPE_BY_ID_SQL,
+    "monthly_refresh": meals.MONTHLY_REFRESH_SQL,
+    "partitioned_publish": meals.PARTITIONED_PUBLISH_SQL,
     "standardize_features": anomaly.STANDARDIZE_FEATURES_SQL,
     "anomaly_summary": anomaly.ANOMALY_SUMMARY_SQL,
     "anomaly_reasons": anomaly.ANOMALY_REASONS_SQL,
