@@ -59,7 +59,7 @@ def user_cf(ratings: DataFrame, k: int = TOP_K) -> DataFrame:
     scored = cands.select(
         "user_id", "item", F.coalesce(safe_ratio(F.coalesce("s", F.lit(0.0)), "n_neigh"), F.lit(0.0)).alias("score")
     )
-    return top_k(scored, ["user_id"], [F.col("score").desc(), F.col("item").asc()], k).select(
+    return top_k(scored, ["user_id"], [F.round("score", sim.RANK_DECIMALS).desc(), F.col("item").asc()], k).select(
         "user_id", "item", "score", F.col("rank").cast("int")
     )
 
@@ -103,7 +103,7 @@ def item_cf(ratings: DataFrame, item_sim: DataFrame, k: int = TOP_K) -> DataFram
     cands = _candidates(ratings, item_list(ratings)).join(votes, ["user_id", "item"], "left")
     den = F.when(F.coalesce("den", F.lit(0.0)) == 0, F.lit(1.0)).otherwise(F.col("den"))
     scored = cands.select("user_id", "item", (F.coalesce("num", F.lit(0.0)) / den).alias("score"))
-    return top_k(scored, ["user_id"], [F.col("score").desc(), F.col("item").asc()], k).select(
+    return top_k(scored, ["user_id"], [F.round("score", sim.RANK_DECIMALS).desc(), F.col("item").asc()], k).select(
         "user_id", "item", "score", F.col("rank").cast("int")
     )
 
@@ -115,7 +115,7 @@ def hybrid_cf(user_list: DataFrame, item_list_: DataFrame, alpha: float = 0.5, k
     both = u.join(i, ["user_id", "item"], "full")
     score = F.lit(alpha) * F.coalesce("su", F.lit(0.0)) + F.lit(1 - alpha) * F.coalesce("si", F.lit(0.0))
     return top_k(both.select("user_id", "item", score.alias("score")), ["user_id"],
-                 [F.col("score").desc(), F.col("item").asc()], k).select("user_id", "item", "score", F.col("rank").cast("int"))
+                 [F.round("score", sim.RANK_DECIMALS).desc(), F.col("item").asc()], k).select("user_id", "item", "score", F.col("rank").cast("int"))
 
 
 def centered_cf(ratings: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -126,7 +126,7 @@ def centered_cf(ratings: DataFrame, k: int = TOP_K) -> DataFrame:
     means = ratings.groupBy("user_id").agg(F.avg("rating").alias("mean"))
     table = vecs.join(masks, "user_id").join(means, "user_id")
     terms = sim.centered_neighbour_terms(table, "user_id", k)
-    best = top_k(terms, ["user_id", "item_idx"], [F.col("similarity").desc(), F.col("neighbour").asc()], k)
+    best = top_k(terms, ["user_id", "item_idx"], [F.round("similarity", sim.RANK_DECIMALS).desc(), F.col("neighbour").asc()], k)
     agg = best.groupBy("user_id", "item_idx").agg(
         F.sum(F.col("similarity") * F.col("deviation")).alias("num"),
         F.sum(F.abs("similarity")).alias("den"),
@@ -203,7 +203,7 @@ def content_recommendations(profiles: DataFrame, vectors: DataFrame, eaten: Data
                     if not ok.any():
                         continue
                     cand = np.where(ok)[0]
-                    order = cand[np.lexsort((ids_[cand], -s[cand]))][:k]
+                    order = cand[np.lexsort((ids_[cand], -np.round(s[cand], 12)))][:k]
                     for rank, c in enumerate(order, start=1):
                         out_u.append(uid); out_r.append(rank); out_f.append(ids_[c]); out_s.append(s[c])
             yield pd.DataFrame({"user_id": np.array(out_u, dtype=np.int64), "rank": np.array(out_r, dtype=np.int32),

@@ -20,6 +20,11 @@ from pyspark.sql import functions as F
 from platewise.functions.workers import ship_by_value
 
 BLOCK_ROWS = 512
+# Scores are ranked on values rounded to this many decimals, then by id, so
+# that mathematically equal scores tie whatever the summation order.
+RANK_DECIMALS = 12
+# A rating this close to the diner's mean counts as exactly the mean.
+CENTER_EPS = 1e-12
 
 ship_by_value(__name__)
 
@@ -119,7 +124,7 @@ def top_neighbours(vectors: DataFrame, id_col: str, k: int) -> DataFrame:
         rows_a, rows_b, vals = [], [], []
         if sims.size == 0:
             return rows_a, rows_b, vals
-        s = sims.copy()
+        s = np.round(sims, RANK_DECIMALS)
         if exclude_self:
             s[ids_a[:, None] == ids_b[None, :]] = -np.inf
         keys_id = np.broadcast_to(ids_b[None, :], s.shape)
@@ -127,7 +132,7 @@ def top_neighbours(vectors: DataFrame, id_col: str, k: int) -> DataFrame:
         for r in range(len(ids_a)):
             for c in order[r]:
                 if np.isfinite(s[r, c]):
-                    rows_a.append(ids_a[r]); rows_b.append(ids_b[c]); vals.append(s[r, c])
+                    rows_a.append(ids_a[r]); rows_b.append(ids_b[c]); vals.append(sims[r, c])
         return rows_a, rows_b, vals
 
     def kernel(a: pd.DataFrame, b: pd.DataFrame, same: bool) -> pd.DataFrame:
@@ -144,7 +149,12 @@ def top_neighbours(vectors: DataFrame, id_col: str, k: int) -> DataFrame:
 
     cands = block_apply(vectors.select(id_col, "vec"), id_col, kernel, schema)
     from platewise.operators.ratings import top_k
-    return top_k(cands, [id_col], [F.col("similarity").desc(), F.col("neighbour").asc()], k).drop("rank")
+    return top_k(cands, [id_col], [F.round("similarity", RANK_DECIMALS).desc(), F.col("neighbour").asc()], k).drop("rank")
+
+
+def _zero_small(m: np.ndarray) -> np.ndarray:
+    """Centred values within CENTER_EPS of zero are zero (rounding noise of the mean)."""
+    return np.where(np.abs(m) < CENTER_EPS, 0.0, m)
 
 
 def centered_neighbour_terms(vectors: DataFrame, id_col: str, k: int) -> DataFrame:
@@ -159,8 +169,8 @@ def centered_neighbour_terms(vectors: DataFrame, id_col: str, k: int) -> DataFra
     def sims_of(a: pd.DataFrame, b: pd.DataFrame):
         va, ma, mua = _matrix(a), _matrix(a, "mask"), a["mean"].to_numpy(float)
         vb, mb, mub = _matrix(b), _matrix(b, "mask"), b["mean"].to_numpy(float)
-        ca = (va - mua[:, None]) * ma
-        cb = (vb - mub[:, None]) * mb
+        ca = _zero_small((va - mua[:, None]) * ma)
+        cb = _zero_small((vb - mub[:, None]) * mb)
         num = ca @ cb.T
         ssa = (ca * ca) @ mb.T
         ssb = ma @ (cb * cb).T
@@ -173,7 +183,7 @@ def centered_neighbour_terms(vectors: DataFrame, id_col: str, k: int) -> DataFra
         out = {id_col: [], "item_idx": [], "neighbour": [], "similarity": [], "deviation": []}
         if sim.size == 0:
             return out
-        s = sim.copy()
+        s = np.round(sim, RANK_DECIMALS)
         if exclude_self:
             s[ids_u[:, None] == ids_v[None, :]] = np.nan
         valid = ~np.isnan(s)
@@ -194,7 +204,7 @@ def centered_neighbour_terms(vectors: DataFrame, id_col: str, k: int) -> DataFra
                     if np.isfinite(score[r, c]):
                         vcol = cols[c]
                         out[id_col].append(ids_u[wanted[r]]); out["item_idx"].append(item)
-                        out["neighbour"].append(ids_v[vcol]); out["similarity"].append(score[r, c])
+                        out["neighbour"].append(ids_v[vcol]); out["similarity"].append(sim[wanted[r], vcol])
                         out["deviation"].append(dev_v[vcol, item])
         return out
 
@@ -203,10 +213,10 @@ def centered_neighbour_terms(vectors: DataFrame, id_col: str, k: int) -> DataFra
             return pd.DataFrame({c: [] for c in [id_col, "item_idx", "neighbour", "similarity", "deviation"]})
         sim, ma, mb, cb = sims_of(a, b)
         ida, idb = a[id_col].to_numpy(np.int64), b[id_col].to_numpy(np.int64)
-        devb = (_matrix(b) - b["mean"].to_numpy(float)[:, None])
+        devb = _zero_small(_matrix(b) - b["mean"].to_numpy(float)[:, None])
         out = emit(ida, idb, sim, ma, mb, devb, same)
         if not same:
-            deva = (_matrix(a) - a["mean"].to_numpy(float)[:, None])
+            deva = _zero_small(_matrix(a) - a["mean"].to_numpy(float)[:, None])
             back = emit(idb, ida, sim.T, mb, ma, deva, False)
             for key in out:
                 out[key] += back[key]

@@ -40,7 +40,7 @@ allsim AS (
   SELECT u.user_id AS u, v.user_id AS v, coalesce(s.similarity, 0) AS sim
   FROM users u JOIN users v ON u.user_id <> v.user_id LEFT JOIN usym s ON s.u = u.user_id AND s.v = v.user_id
 ),
-nb AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY u ORDER BY sim DESC, v) AS rn FROM allsim) WHERE rn <= 5),
+nb AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY u ORDER BY round(sim, 12) DESC, v) AS rn FROM allsim) WHERE rn <= 5),
 nn AS (SELECT u, count(*) AS c FROM nb GROUP BY u),
 ucf_all AS (
   SELECT c.user_id, c.item, coalesce(sum(nb.sim * r.rating), 0) / any_value(nn.c) AS score
@@ -49,7 +49,7 @@ ucf_all AS (
 ),
 ucf AS (
   SELECT user_id, item, score, CAST(rank AS INTEGER) AS rank FROM (
-    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item) AS rank FROM ucf_all) WHERE rank <= 5
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 12) DESC, item) AS rank FROM ucf_all) WHERE rank <= 5
 ),
 ipairs AS (SELECT a.item AS item_a, b.item AS item_b FROM items a, items b WHERE a.item < b.item),
 idot AS (
@@ -71,7 +71,7 @@ icf_all AS (
 ),
 icf AS (
   SELECT user_id, item, score, CAST(rank AS INTEGER) AS rank FROM (
-    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item) AS rank FROM icf_all) WHERE rank <= 5
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 12) DESC, item) AS rank FROM icf_all) WHERE rank <= 5
 )
 """
 
@@ -104,10 +104,10 @@ h AS (
   FROM ucf u FULL JOIN icf i ON u.user_id = i.user_id AND u.item = i.item
 )
 SELECT user_id, item, score, CAST(rank AS INTEGER) AS rank FROM (
-  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item) AS rank FROM h) WHERE rank <= 5"""
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 12) DESC, item) AS rank FROM h) WHERE rank <= 5"""
 CENTERED_CF_SQL = RATINGS + """,
 m AS (SELECT user_id, avg(rating) AS m FROM qr GROUP BY 1),
-cr AS (SELECT q.user_id, q.item, q.rating - m.m AS c FROM qr q JOIN m USING (user_id)),
+cr AS (SELECT q.user_id, q.item, CASE WHEN abs(q.rating - m.m) < 1e-12 THEN 0.0 ELSE q.rating - m.m END AS c FROM qr q JOIN m USING (user_id)),
 cs AS (
   SELECT a.user_id AS u, b.user_id AS v, sum(a.c * b.c) AS num, sqrt(sum(a.c * a.c)) AS ra, sqrt(sum(b.c * b.c)) AS rb
   FROM cr a JOIN cr b ON a.item = b.item AND a.user_id <> b.user_id GROUP BY 1, 2
@@ -117,7 +117,7 @@ pc AS (
   SELECT c.user_id AS u, c.item, s.v, s.sim, r.c AS dev
   FROM cand c JOIN csim s ON s.u = c.user_id JOIN cr r ON r.user_id = s.v AND r.item = c.item WHERE s.sim IS NOT NULL
 ),
-top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY u, item ORDER BY sim DESC, v) AS rn FROM pc) WHERE rn <= 5)
+top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY u, item ORDER BY round(sim, 12) DESC, v) AS rn FROM pc) WHERE rn <= 5)
 SELECT u AS user_id, item, any_value(m.m) + sum(sim * dev) / sum(abs(sim)) AS prediction, CAST(count(*) AS INTEGER) AS neighbours
 FROM top JOIN m ON m.user_id = top.u GROUP BY u, item HAVING sum(abs(sim)) <> 0"""
 
@@ -156,6 +156,6 @@ sc AS (
   FROM prof p, fv v
   WHERE NOT EXISTS (SELECT 1 FROM kept k WHERE k.user_id = p.user_id AND k.food_id = v.food_id)
 ),
-ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY similarity DESC, food_id) AS rank FROM sc WHERE similarity IS NOT NULL)
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(similarity, 12) DESC, food_id) AS rank FROM sc WHERE similarity IS NOT NULL)
 SELECT r.user_id, CAST(r.rank AS INTEGER) AS rank, r.food_id, r.similarity, c.food_name, c.food_type
 FROM ranked r JOIN food_catalog c ON c.food_id = r.food_id WHERE r.rank <= 5"""
