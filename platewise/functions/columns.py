@@ -32,7 +32,7 @@ def col_of(c: str | Column) -> Column:
 def strict_date(c: str | Column) -> Column:
     """A real calendar day written exactly YYYY-MM-DD, else NULL."""
     c = col_of(c)
-    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(DATE_PATTERN), c.try_cast("date"))
 
 
 def strict_time(c: str | Column) -> Column:

@@ -114,7 +114,9 @@ def zscore_scores(scorable: DataFrame, contamination: float = 0.1) -> DataFrame:
     Lines strictly below the exact ``contamination`` quantile of all scores are flagged.
     """
     from platewise.functions.stats import exact_quantiles
+    from platewise.session import materialize
 
+    scorable = materialize(scorable, "scorable-lines")
     scaler = fit_scaler(scorable, FEATURES)
     z = standardize(scorable, scaler, Z_NAMES)
     scored = z.withColumn("anomaly_score", -F.greatest(*[F.abs(F.col(n)) for n in Z_NAMES]))

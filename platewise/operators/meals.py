@@ -95,11 +95,12 @@ def number_lines(df: DataFrame, id_col: str = "meal_record_id") -> DataFrame:
     """
     keys = _group_keys()
     key_names = list(keys)
-    with_keys = df.withColumns(keys)
     rest = [c for c in RECORD_ORDER if c not in ("date", "time") and c in df.columns]
     within = Window.partitionBy(*key_names).orderBy(*[F.col(c).asc_nulls_last() for c in rest])
-    numbered = with_keys.withColumn("_g_rn", F.row_number().over(within))
-    counts = with_keys.groupBy(*key_names).count()
+    numbered = df.withColumns(keys).withColumn("_g_rn", F.row_number().over(within))
+    # The window output is already partitioned by the group keys, so the
+    # group counts need no further shuffle and reuse the same scan.
+    counts = numbered.groupBy(*key_names).agg(F.max("_g_rn").alias("count"))
     running = Window.orderBy(*key_names).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*key_names, F.coalesce(F.sum("count").over(running), F.lit(0)).alias("_g_offset"))
     out = numbered.join(offsets, key_names, "inner")

@@ -16,7 +16,7 @@ from platewise.operators import aggregates as agg
 from platewise.operators import meals
 from platewise.operators import trends
 from platewise.sources import tables
-from platewise.session import prepare
+from platewise.session import materialize, prepare
 
 REQUIRED_COLUMNS = ["user_id", "meal_id", "date", "time", "food_id", "quantity", "calories"]
 
@@ -207,7 +207,7 @@ MEASURES = ["quantity", *TOTALS]
 
 def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max of the measures."""
-    return describe(kept_lines(spark, data_dir, numbered=False), MEASURES)
+    return describe(materialize(kept_lines(spark, data_dir, numbered=False).select(*MEASURES), "measures"), MEASURES)
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,8 +217,8 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combined lines with NULL totals replaced by each column's exact median."""
-    combined = combined_numbered(spark, data_dir)
-    return median_fill(combined.select("meal_record_id", *TOTALS), TOTALS)
+    combined = materialize(combined_numbered(spark, data_dir).select("meal_record_id", *TOTALS), "line-totals")
+    return median_fill(combined, TOTALS)
 
 
 def nutrient_distributions(spark: SparkSession, data_dir: str) -> DataFrame:

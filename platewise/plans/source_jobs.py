@@ -11,7 +11,7 @@ from platewise.operators import catalog as cat
 from platewise.operators import forecast as fc
 from platewise.operators import meals
 from platewise.plans.meal_tables import daily_per_user_mean, kept_lines
-from platewise.session import prepare, shared_path
+from platewise.session import materialize, prepare, shared_path
 from platewise.sources import listing, pages, payloads, tables
 
 # Parameters of the collection window and of the resume rule.
@@ -110,8 +110,9 @@ def user_habits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calorie_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily per-diner calorie series, one row per day, written once for the fitting passes."""
     daily = daily_per_user_mean(spark, data_dir)
-    return daily.where(F.col("date").isNotNull()).select("date", F.col("total_calories").alias("y"))
+    return materialize(daily.where(F.col("date").isNotNull()).select("date", F.col("total_calories").alias("y")), "calorie-series")
 
 
 def forecast(spark: SparkSession, data_dir: str) -> DataFrame:

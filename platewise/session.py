@@ -67,10 +67,16 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return shared_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Writes ``df`` once as Parquet in a new shared folder and returns the re-read table.
+
+    Multi-pass jobs (fitting, exact quantiles) scan the written copy instead of
+    recomputing the pipeline for every pass; the copy lives on the shared
+    filesystem, so losing an executor loses nothing.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def is_local_path(path: str) -> bool:
