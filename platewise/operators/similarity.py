@@ -29,17 +29,34 @@ CENTER_EPS = 1e-12
 ship_by_value(__name__)
 
 
-def dense_vectors(long: DataFrame, key: str, item: str, value: str, items: list) -> DataFrame:
-    """(key, vec) with one entry per item of ``items`` (in that order), 0 where absent.
+def item_index(spark, items: list) -> DataFrame:
+    """(item, k): position of each item in ``items``; bounded by the item list."""
+    return spark.createDataFrame([(it, i) for i, it in enumerate(items)], ["item", "k"])
 
-    The item index is a literal map, bounded by the item list.
+
+def dense_vectors(long: DataFrame, key: str, item: str, value: str, items: list, default=None) -> DataFrame:
+    """(key, vec) with one entry per item of ``items`` (in that order).
+
+    Absent entries take ``default`` (an array of per-item values) or 0. The
+    item index is a broadcast table of ``len(items)`` rows; entries are grouped
+    per key in Spark and laid out densely in Arrow batches.
     """
-    index = F.create_map(*[x for i, it in enumerate(items) for x in (F.lit(it), F.lit(i))])
-    entries = long.select(key, F.struct(F.element_at(index, F.col(item)).alias("k"), F.col(value).cast("double").alias("v")).alias("e"))
-    grouped = entries.where(F.col("e.k").isNotNull()).groupBy(key).agg(F.map_from_entries(F.collect_list("e")).alias("m"))
-    d = len(items)
-    vec = F.transform(F.sequence(F.lit(0), F.lit(d - 1)), lambda i: F.coalesce(F.try_element_at("m", i), F.lit(0.0)))
-    return grouped.select(key, vec.alias("vec"))
+    index = F.broadcast(item_index(long.sparkSession, items).withColumnRenamed("item", item))
+    entries = long.select(key, item, F.col(value).cast("double").alias("v")).join(index, item)
+    grouped = entries.groupBy(key).agg(F.collect_list("k").alias("ks"), F.collect_list("v").alias("vs"))
+    base = np.asarray(default if default is not None else [0.0] * len(items), dtype=float)
+    key_type = long.schema[key].dataType.simpleString()
+
+    def lay_out(batches):
+        for pdf in batches:
+            vecs = []
+            for ks, vs in zip(pdf["ks"], pdf["vs"]):
+                v = base.copy()
+                v[np.asarray(ks, dtype=np.int64)] = np.asarray(vs, dtype=float)
+                vecs.append(v)
+            yield pd.DataFrame({key: pdf[key], "vec": vecs})
+
+    return grouped.mapInPandas(lay_out, f"{key} {key_type}, vec array<double>")
 
 
 def _blocks(n: int, block_rows: int) -> int:
