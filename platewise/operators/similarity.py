@@ -241,3 +241,60 @@ def centered_neighbour_terms(vectors: DataFrame, id_col: str, k: int) -> DataFra
         return frame.astype({id_col: "int64", "item_idx": "int32", "neighbour": "int64"})
 
     return block_apply(vectors.select(id_col, "vec", "mask", "mean"), id_col, kernel, schema)
+
+
+def approx_neighbours(vectors: DataFrame, id_col: str, k: int, rounds: int = 8, window: int = 12,
+                      seed: int = 42, rows_per_partition: int = 4096) -> DataFrame:
+    """(id, neighbour, similarity, rank): k near neighbours per row by cosine, found approximately.
+
+    Each round projects unit vectors on a seeded random direction; rows are
+    range-partitioned by (round, projection), so every task holds a
+    contiguous slice of one sorted order, and each row is compared only with
+    the ``window`` rows on either side of it in that order. Work is
+    n * rounds * window, never n^2, and no partition grows with a hot key.
+    Similarities of the listed pairs are exact cosines.
+    """
+    dim = len(vectors.select("vec").first()["vec"])
+    rng = np.random.default_rng(seed)
+    directions = rng.normal(size=(rounds, dim))
+    n = vectors.count()
+    parts = max(1, math.ceil(n * rounds / rows_per_partition))
+    key_type = vectors.schema[id_col].dataType.simpleString()
+
+    def project(batches):
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = _matrix(pdf)
+            u, _ = _unit(x)
+            proj = u @ directions.T
+            for r in range(rounds):
+                yield pd.DataFrame({id_col: pdf[id_col], "r": np.int32(r), "p": proj[:, r], "vec": list(u)})
+
+    projected = vectors.select(id_col, "vec").mapInPandas(project, f"{id_col} {key_type}, r int, p double, vec array<double>")
+
+    def compare(batches):
+        frames = [pdf for pdf in batches if len(pdf)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        for _, g in pdf.groupby("r"):
+            g = g.sort_values(["p", id_col]).reset_index(drop=True)
+            ids = g[id_col].to_numpy(np.int64)
+            u = _matrix(g)
+            rows_a, rows_b, sims = [], [], []
+            for off in range(1, window + 1):
+                if off >= len(g):
+                    break
+                s = (u[:-off] * u[off:]).sum(axis=1)
+                rows_a.extend(ids[:-off]); rows_b.extend(ids[off:]); sims.extend(s)
+                rows_a.extend(ids[off:]); rows_b.extend(ids[:-off]); sims.extend(s)
+            yield pd.DataFrame({id_col: np.array(rows_a, dtype=np.int64), "neighbour": np.array(rows_b, dtype=np.int64),
+                                "similarity": np.array(sims, dtype=float)})
+
+    candidates = projected.repartitionByRange(parts, "r", "p").mapInPandas(
+        compare, f"{id_col} long, neighbour long, similarity double"
+    ).where(F.col(id_col) != F.col("neighbour")).dropDuplicates([id_col, "neighbour"])
+    from platewise.operators.ratings import top_k
+
+    return top_k(candidates, [id_col], [F.round("similarity", RANK_DECIMALS).desc(), F.col("neighbour").asc()], k)
