@@ -121,3 +121,31 @@ def forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.forecast_metrics(calorie_series(spark, data_dir))
+
+
+def table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the dimension tables (required) and derived tables (optional) by file extension."""
+    from platewise.sources.files import load_named_tables
+
+    required = {"diners": "diners.parquet", "food_catalog": "food_catalog.parquet"}
+    optional = {"food_types": "food_types.parquet", "clean_meals": "clean_meals.parquet", "daily_per_user_mean": "daily_per_user_mean.csv"}
+    loaded = load_named_tables(spark, data_dir, required, optional)
+    rows = []
+    for name, rel in {**required, **optional}.items():
+        df = loaded.get(name)
+        rows.append((name, rel.rsplit(".", 1)[-1], name in required, df is not None, df.count() if df is not None else None))
+    return spark.createDataFrame(rows, "table_name string, format string, required boolean, loaded boolean, rows bigint")
+
+
+def result_sink(spark: SparkSession, data_dir: str, stamp: str = "20250615_000000", root: str | None = None) -> DataFrame:
+    """Writes per-diner daily totals as CSV and the flagged-line report as nested JSON, fixed and time-stamped."""
+    from platewise.plans import anomaly_jobs
+    from platewise.plans.meal_tables import user_daily_totals
+    from platewise.sources.results import save_results
+
+    root = root or shared_path(spark, "results")
+    flat = {"user_daily_totals": user_daily_totals(spark, data_dir)}
+    nested = {"anomaly_report": anomaly_jobs.anomaly_report(spark, data_dir)}
+    fixed = save_results(spark, root, flat, nested)
+    stamped = save_results(spark, root, flat, nested, stamp)
+    return fixed.unionByName(stamped)
