@@ -69,10 +69,10 @@ def _replicate(vectors: DataFrame, id_col: str, blocks: int) -> DataFrame:
     return rep.withColumn("_lo", F.least("_b", "_o")).withColumn("_hi", F.greatest("_b", "_o")).drop("_o")
 
 
-def block_apply(vectors: DataFrame, id_col: str, kernel, schema: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def block_apply(vectors: DataFrame, id_col: str, kernel, schema: str, block_rows: int | None = None) -> DataFrame:
     """Runs ``kernel(a, b, same)`` on every pair of blocks; a and b are pandas frames."""
     n = vectors.count()
-    blocks = _blocks(n, block_rows)
+    blocks = _blocks(n, block_rows or BLOCK_ROWS)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         lo, hi = int(pdf["_lo"].iloc[0]), int(pdf["_hi"].iloc[0])
