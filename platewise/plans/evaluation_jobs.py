@@ -225,3 +225,37 @@ def cf_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(F.sqrt("mse_user")).alias("rmse_user"), F.avg(F.sqrt("mse_item")).alias("rmse_item"),
         F.avg(F.sqrt("mse_hybrid")).alias("rmse_hybrid"), F.count(F.lit(1)).alias("folds"),
     )
+
+
+def cf_training(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Trains user, item and hybrid filters on the seeded split, evaluates them, saves models and lists."""
+    from platewise.plans import model_store
+
+    out_root = out_root or shared_path(spark, "models", "collaborative_filtering")
+    split = _split_quantity(spark, data_dir)
+    train = split.where("part = 'train'").drop("part")
+    test = split.where("part = 'test'")
+    n_items = split.select("item").distinct().count()
+    model_store.save_table(train, f"{out_root}/ratings", {"seed": SEED, "test_fraction": 0.2})
+    model_store.save_table(rec.user_similarity(train), f"{out_root}/user_similarity", {"measure": "cosine"})
+    model_store.save_table(rec.item_similarity(train), f"{out_root}/item_similarity", {"measure": "cosine"})
+    metrics = None
+    for name, lists in cf_lists(train).items():
+        lists.write.mode("overwrite").parquet(f"{out_root}/lists/{name}")
+        part = _list_errors(name, lists, test, n_items)
+        metrics = part if metrics is None else metrics.unionByName(part)
+    return metrics
+
+
+def content_training(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Fits the content model on the per-diner split, evaluates it, saves vectors, similarities and lists."""
+    from platewise.plans import model_store
+
+    out_root = out_root or shared_path(spark, "models", "content_based")
+    split, vectors, train, profiles = _content_split(spark, data_dir)
+    model_store.save_table(vectors, f"{out_root}/food_vectors")
+    model_store.save_table(rec.food_similarity(vectors), f"{out_root}/food_similarity", {"measure": "cosine"})
+    model_store.save_table(profiles, f"{out_root}/profiles")
+    lists = rec.content_recommendations(profiles, vectors, train.select("user_id", "food_id"))
+    lists.write.mode("overwrite").parquet(f"{out_root}/lists")
+    return content_metrics(spark, data_dir)
