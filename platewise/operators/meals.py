@@ -87,22 +87,31 @@ def number_lines(df: DataFrame, id_col: str = "meal_record_id") -> DataFrame:
     """Adds gapless ids 1..N in date, time, user, slot, food, quantity, file, arrival order.
 
     A global ``row_number`` would pull every line through one task. Instead
-    lines are numbered inside their (date, time) group -- a group bounded by
-    the calendar, not by the data -- and each group is shifted by the running
-    count of the groups before it. The group-count table has at most one row
-    per distinct (date, time). Rows tied on every ordering column are
-    identical in those columns, so the ids repeat across runs and partitionings.
+    lines are numbered inside their (date, time) group and shifted by the
+    number of lines in earlier groups. That offset is a two-level prefix sum:
+    per-day totals (one row per calendar day) give each day's start, and a
+    window partitioned by day (at most 86,401 time groups each) gives each
+    group's start within its day. No window ever sees more than a day's
+    distinct times or the list of days. Rows tied on every ordering column
+    are identical in those columns, so ids repeat across runs and partitionings.
     """
     keys = _group_keys()
     key_names = list(keys)
+    day_keys, time_keys = ["_g_dn", "_g_d"], ["_g_tn", "_g_t"]
     rest = [c for c in RECORD_ORDER if c not in ("date", "time") and c in df.columns]
     within = Window.partitionBy(*key_names).orderBy(*[F.col(c).asc_nulls_last() for c in rest])
     numbered = df.withColumns(keys).withColumn("_g_rn", F.row_number().over(within))
     # The window output is already partitioned by the group keys, so the
-    # group counts need no further shuffle and reuse the same scan.
+    # group counts need no further shuffle.
     counts = numbered.groupBy(*key_names).agg(F.max("_g_rn").alias("count"))
-    running = Window.orderBy(*key_names).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*key_names, F.coalesce(F.sum("count").over(running), F.lit(0)).alias("_g_offset"))
+    days = counts.groupBy(*day_keys).agg(F.sum("count").alias("day_count"))
+    before_day = Window.orderBy(*day_keys).rowsBetween(Window.unboundedPreceding, -1)
+    day_offsets = days.select(*day_keys, F.coalesce(F.sum("day_count").over(before_day), F.lit(0)).alias("_day_offset"))
+    before_time = Window.partitionBy(*day_keys).orderBy(*time_keys).rowsBetween(Window.unboundedPreceding, -1)
+    time_offsets = counts.select(*key_names, F.coalesce(F.sum("count").over(before_time), F.lit(0)).alias("_time_offset"))
+    offsets = time_offsets.join(F.broadcast(day_offsets), day_keys).select(
+        *key_names, (F.col("_day_offset") + F.col("_time_offset")).alias("_g_offset")
+    )
     out = numbered.join(offsets, key_names, "inner")
     out = out.withColumn(id_col, (F.col("_g_offset") + F.col("_g_rn")).cast("bigint"))
     return out.drop(*key_names, "_g_rn", "_g_offset")
