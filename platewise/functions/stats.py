@@ -17,14 +17,37 @@ from pyspark.sql import functions as F
 
 SKETCH_ACCURACY = 100_000
 _MARGIN = 3.0 / SKETCH_ACCURACY
+# Up to this many non-NULL values per column, Spark's exact ``percentile``
+# (whose buffer holds the column's distinct values) is used directly.
+EXACT_BUFFER_ROWS = 2_000_000
 
 
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> dict[tuple[str, float], float | None]:
     """Exact linear-interpolation quantiles (position p * (n - 1) from 0) of non-NULL values.
 
     Returns {(column, p): value}; only a handful of scalars reach the driver.
+    Columns small enough for a bounded buffer use Spark's exact aggregate in
+    one pass; larger ones use the sketch bracket.
     """
     proj = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    sizes = proj.agg(*[F.count(c).alias(c) for c in columns]).first()
+    small = [c for c in columns if sizes[c] <= EXACT_BUFFER_ROWS]
+    result: dict[tuple[str, float], float | None] = {}
+    if small:
+        row = proj.agg(*[F.percentile(c, F.array(*[F.lit(float(p)) for p in probs])).alias(c) for c in small]).first()
+        for c in small:
+            values = row[c]
+            for p, v in zip(probs, values if values is not None else [None] * len(probs)):
+                result[(c, p)] = v
+    large = [c for c in columns if c not in small]
+    if not large:
+        return result
+    result.update(_bracket_quantiles(proj.select(*large), large, probs))
+    return result
+
+
+def _bracket_quantiles(proj: DataFrame, columns: list[str], probs: list[float]) -> dict[tuple[str, float], float | None]:
+    """Exact quantiles of large columns via a sketch bracket, a count below it and a ranked bracket."""
     bounds_probs = sorted({min(1.0, max(0.0, p + s * _MARGIN)) for p in probs for s in (-1, 1)})
     first = proj.agg(
         *[F.count(c).alias(f"n_{i}") for i, c in enumerate(columns)],

@@ -87,7 +87,11 @@ def test_approx_neighbours_quality(spark):
     assert good >= 0.9 * len(mat)
 
 
-def test_exact_quantiles_match_numpy(spark):
+@pytest.mark.parametrize("buffer_rows", [0, 10_000_000])
+def test_exact_quantiles_match_numpy(spark, monkeypatch, buffer_rows):
+    from platewise.functions import stats
+
+    monkeypatch.setattr(stats, "EXACT_BUFFER_ROWS", buffer_rows)
     rng = np.random.default_rng(1)
     values = np.concatenate([rng.normal(size=5000), np.full(300, 2.5), [None] * 10])
     df = spark.createDataFrame([(None if v is None else float(v),) for v in values], "x double")
