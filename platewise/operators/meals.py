@@ -157,3 +157,20 @@ def clean_meals(combined: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(kept lines, reject log) of combined meals; together exactly the input."""
     judged = judge_lines(combined)
     return kept_lines(judged), rejected_lines(judged)
+
+
+def union_batches(batches: list[DataFrame]) -> DataFrame:
+    """Bag union of landed batches aligned by column name; absent columns become NULL."""
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b, allowMissingColumns=True)
+    return out
+
+
+def deduplicate(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Removes rows equal in every column, or in ``keys`` when given (first row kept per key).
+
+    With the default every column counts, so lines that differ only by their
+    record id are all kept.
+    """
+    return df.dropDuplicates(keys) if keys else df.dropDuplicates()

@@ -149,3 +149,21 @@ def result_sink(spark: SparkSession, data_dir: str, stamp: str = "20250615_00000
     fixed = save_results(spark, root, flat, nested)
     stamped = save_results(spark, root, flat, nested, stamp)
     return fixed.unionByName(stamped)
+
+
+# Day names compare as 1 (Monday) .. 7 (Sunday) when two engines' tables are reconciled.
+DAY_NUMBERS = {"Monday": 1, "Tuesday": 2, "Wednesday": 3, "Thursday": 4, "Friday": 5, "Saturday": 6, "Sunday": 7}
+
+
+def normalize_for_compare(df: DataFrame) -> DataFrame:
+    """Day-name columns become 1-7 from Monday and booleans become 0/1, so tables compare by value."""
+    days = F.create_map(*[x for k, v in DAY_NUMBERS.items() for x in (F.lit(k), F.lit(v))])
+    cols = []
+    for field in df.schema.fields:
+        if field.name == "weekday":
+            cols.append(F.try_element_at(days, F.col(field.name)).alias(field.name))
+        elif field.dataType.simpleString() == "boolean":
+            cols.append(F.col(field.name).cast("int").alias(field.name))
+        else:
+            cols.append(F.col(field.name))
+    return df.select(*cols)

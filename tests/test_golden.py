@@ -117,3 +117,20 @@ def test_record_ids_repeatable_across_partitionings(spark):
     assert [(r.user_id, r.date, r.time) for r in a] == [(r.user_id, r.date, r.time) for r in b]
     assert [(r.user_id, r.date, r.time) for r in a][:2] == [(1, D(2024, 1, 1), "07:00:00"), (3, D(2024, 1, 1), None)]
     assert a[-1].date is None
+
+
+def test_union_and_deduplicate(spark):
+    a = spark.createDataFrame([(1, "x"), (1, "x")], "user_id long, food_name string")
+    b = spark.createDataFrame([(2, 5.0)], "user_id long, quantity double")
+    both = meals.union_batches([a, b])
+    assert both.columns == ["user_id", "food_name", "quantity"]
+    assert both.count() == 3
+    assert meals.deduplicate(both).count() == 2
+    assert meals.deduplicate(both, ["user_id"]).count() == 2
+
+
+def test_normalize_for_compare(spark):
+    from platewise.plans.source_jobs import normalize_for_compare
+
+    df = spark.createDataFrame([("Monday", True), ("Sunday", False)], "weekday string, is_anomaly boolean")
+    assert [tuple(r) for r in normalize_for_compare(df).collect()] == [(1, 1), (7, 0)]
