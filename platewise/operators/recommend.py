@@ -168,48 +168,93 @@ def user_profiles(ratings: DataFrame, vectors: DataFrame) -> DataFrame:
     return per_user.select("user_id", F.transform("e", lambda x: x["v"]).alias("profile"))
 
 
+# Catalogs up to this many foods are shipped whole to every task when scoring diners.
+MAX_BROADCAST_FOODS = 200_000
+
+
 def content_recommendations(profiles: DataFrame, vectors: DataFrame, eaten: DataFrame, k: int = TOP_K) -> DataFrame:
     """Top-k uneaten catalog foods per diner by cosine of profile and food vector.
 
-    The catalog matrix is a bounded dimension shipped to every task; diners
-    are scored in Arrow batches with one matrix product per batch, so the
-    work is linear in the number of diners.
+    A catalog within ``MAX_BROADCAST_FOODS`` rows (checked) is shipped to
+    every task and diners are scored in Arrow batches with one matrix product
+    per batch, linear in diners. A larger catalog is scored block pair by
+    block pair (diner blocks x food blocks) with a top-k per pair.
     """
+    seen = eaten.groupBy("user_id").agg(F.collect_set("food_id").alias("seen"))
+    rows = profiles.join(seen, "user_id", "left")
+    if vectors.limit(MAX_BROADCAST_FOODS + 1).count() > MAX_BROADCAST_FOODS:
+        return _content_blocked(rows, vectors, k)
     cat = vectors.select("food_id", "vector").orderBy("food_id").collect()
     ids = np.array([r["food_id"] for r in cat], dtype=np.int64)
     mat = np.array([r["vector"] for r in cat], dtype=float) if cat else np.zeros((0, 0))
     norms = np.linalg.norm(mat, axis=1) if mat.size else np.zeros(0)
     spark = profiles.sparkSession
     shared = spark.sparkContext.broadcast((ids, mat, norms))
-    seen = eaten.groupBy("user_id").agg(F.collect_set("food_id").alias("seen"))
-    rows = profiles.join(seen, "user_id", "left")
 
     def score(batches):
         ids_, mat_, norms_ = shared.value
         for pdf in batches:
-            out_u, out_r, out_f, out_s = [], [], [], []
-            if len(pdf) and len(ids_):
-                p = np.vstack(pdf["profile"].to_numpy()).astype(float)
-                pn = np.linalg.norm(p, axis=1)
-                dots = p @ mat_.T
-                den = pn[:, None] * norms_[None, :]
-                with np.errstate(invalid="ignore", divide="ignore"):
-                    cos = np.where(den > 0, dots / np.where(den > 0, den, 1.0), np.nan)
-                for r, (uid, seen_ids) in enumerate(zip(pdf["user_id"], pdf["seen"])):
-                    s = cos[r].copy()
-                    if seen_ids is not None and len(seen_ids):
-                        s[np.isin(ids_, np.asarray(seen_ids, dtype=np.int64))] = np.nan
-                    ok = ~np.isnan(s)
-                    if not ok.any():
-                        continue
-                    cand = np.where(ok)[0]
-                    order = cand[np.lexsort((ids_[cand], -np.round(s[cand], 12)))][:k]
-                    for rank, c in enumerate(order, start=1):
-                        out_u.append(uid); out_r.append(rank); out_f.append(ids_[c]); out_s.append(s[c])
-            yield pd.DataFrame({"user_id": np.array(out_u, dtype=np.int64), "rank": np.array(out_r, dtype=np.int32),
-                                "food_id": np.array(out_f, dtype=np.int64), "similarity": np.array(out_s, dtype=float)})
-
-    return rows.mapInPandas(score, "user_id long, rank int, food_id long, similarity double")
+            frame = _top_foods(pdf, ids_, mat_, norms_, k)
+            if frame is not None:
+                yield frame
+
+    return rows.mapInPandas(score, CONTENT_SCHEMA)
+
+
+CONTENT_SCHEMA = "user_id long, rank int, food_id long, similarity double"
+
+
+def _top_foods(pdf: pd.DataFrame, ids_: np.ndarray, mat_: np.ndarray, norms_: np.ndarray, k: int):
+    """Top-k foods of each diner row among ``ids_`` by cosine, uneaten only, ties to the smaller id."""
+    out_u, out_r, out_f, out_s = [], [], [], []
+    if len(pdf) and len(ids_):
+        p = np.vstack(pdf["profile"].to_numpy()).astype(float)
+        pn = np.linalg.norm(p, axis=1)
+        dots = p @ mat_.T
+        den = pn[:, None] * norms_[None, :]
+        with np.errstate(invalid="ignore", divide="ignore"):
+            cos = np.where(den > 0, dots / np.where(den > 0, den, 1.0), np.nan)
+        for r, (uid, seen_ids) in enumerate(zip(pdf["user_id"], pdf["seen"])):
+            s = cos[r].copy()
+            if seen_ids is not None and len(seen_ids):
+                s[np.isin(ids_, np.asarray(seen_ids, dtype=np.int64))] = np.nan
+            ok = ~np.isnan(s)
+            if not ok.any():
+                continue
+            cand = np.where(ok)[0]
+            order = cand[np.lexsort((ids_[cand], -np.round(s[cand], 12)))][:k]
+            for rank, c in enumerate(order, start=1):
+                out_u.append(uid); out_r.append(rank); out_f.append(ids_[c]); out_s.append(s[c])
+    return pd.DataFrame({"user_id": np.array(out_u, dtype=np.int64), "rank": np.array(out_r, dtype=np.int32),
+                         "food_id": np.array(out_f, dtype=np.int64), "similarity": np.array(out_s, dtype=float)})
+
+
+def _content_blocked(rows: DataFrame, vectors: DataFrame, k: int, block_rows: int | None = None) -> DataFrame:
+    """Content top-k over diner blocks x food blocks; each group holds one block of each."""
+    import math
+
+    size = block_rows or sim.BLOCK_ROWS
+    users = rows.select(F.lit(0).alias("side"), F.col("user_id").alias("id"), F.col("profile").alias("vec"),
+                        F.coalesce("seen", F.array().cast("array<bigint>")).alias("seen"))
+    foods = vectors.select(F.lit(1).alias("side"), F.col("food_id").cast("bigint").alias("id"), F.col("vector").alias("vec"),
+                           F.array().cast("array<bigint>").alias("seen"))
+    bl = max(1, math.ceil(users.count() / size))
+    br = max(1, math.ceil(foods.count() / size))
+    left = users.withColumn("_lb", F.pmod(F.xxhash64("id"), F.lit(bl))).withColumn("_rb", F.explode(F.sequence(F.lit(0), F.lit(br - 1))))
+    right = foods.withColumn("_rb", F.pmod(F.xxhash64("id"), F.lit(br))).withColumn("_lb", F.explode(F.sequence(F.lit(0), F.lit(bl - 1))))
+
+    def pair(pdf: pd.DataFrame) -> pd.DataFrame:
+        u = pdf[pdf["side"] == 0]
+        f = pdf[pdf["side"] == 1].sort_values("id")
+        ids_ = f["id"].to_numpy(np.int64)
+        mat_ = np.vstack(f["vec"].to_numpy()).astype(float) if len(f) else np.zeros((0, 0))
+        norms_ = np.linalg.norm(mat_, axis=1) if mat_.size else np.zeros(0)
+        batch = pd.DataFrame({"user_id": u["id"].to_numpy(np.int64), "profile": u["vec"].to_numpy(), "seen": u["seen"].to_numpy()})
+        return _top_foods(batch, ids_, mat_, norms_, k)
+
+    cands = left.unionByName(right).groupBy("_lb", "_rb").applyInPandas(pair, CONTENT_SCHEMA)
+    best = top_k(cands.drop("rank"), ["user_id"], [F.round("similarity", sim.RANK_DECIMALS).desc(), F.col("food_id").asc()], k)
+    return best.select("user_id", F.col("rank").cast("int"), "food_id", "similarity")
 
 
 def cosine_column(a: str, b: str) -> F.Column:

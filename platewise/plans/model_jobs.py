@@ -90,16 +90,19 @@ def anomaly_full_scoring(spark: SparkSession, data_dir: str, out_path: str | Non
     return report
 
 
-def permutation_importance(spark: SparkSession, data_dir: str, buckets: int = 64) -> DataFrame:
+def permutation_importance(spark: SparkSession, data_dir: str, rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Per feature: mean score shift when that feature's values are shuffled across lines.
 
-    Values are permuted inside hash buckets (each a fixed share of the lines)
+    Values are permuted inside hash buckets of about ``rows_per_bucket`` lines
     by pairing two seeded orders, so no task ever holds the whole column.
     """
     from pyspark.sql import Window
 
+    import math
+
     lines = detector_inputs(spark, data_dir)
     model = fit_detector(lines)
+    buckets = max(1, math.ceil(lines.count() / rows_per_bucket))
     base = apply_detector(lines, model).select("meal_record_id", F.col("anomaly_score").alias("base"))
     bucket = F.pmod(F.xxhash64(F.lit(SEED + 7), "meal_record_id"), F.lit(buckets))
     keyed = lines.withColumn("_bucket", bucket)

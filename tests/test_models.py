@@ -151,3 +151,20 @@ def test_food_vectors_from_catalog(spark, data_root):
     assert len(lengths) == 1
     onehots = [sum(r.vector[7:]) for r in vectors]
     assert set(onehots) <= {0.0, 1.0}
+
+
+def test_content_blocked_path_equals_broadcast_path(spark, data_root, monkeypatch):
+    from platewise.operators import recommend as rec
+    from platewise.plans import recommend_jobs
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    ratings = recommend_jobs.frequency_ratings(spark, data_dir)
+    vectors = recommend_jobs.food_vectors(spark, data_dir)
+    profiles = rec.user_profiles(ratings, vectors)
+    eaten = ratings.select("user_id", "food_id")
+    a = sorted(tuple(r) for r in rec.content_recommendations(profiles, vectors, eaten).collect())
+    monkeypatch.setattr(rec, "MAX_BROADCAST_FOODS", 10)
+    monkeypatch.setattr(sim, "BLOCK_ROWS", 300)
+    b = sorted(tuple(r) for r in rec.content_recommendations(profiles, vectors, eaten).collect())
+    assert [(u, r, f) for u, r, f, _ in a] == [(u, r, f) for u, r, f, _ in b]
+    assert all(abs(x[3] - y[3]) < 1e-9 for x, y in zip(a, b))
