@@ -168,3 +168,18 @@ def test_content_blocked_path_equals_broadcast_path(spark, data_root, monkeypatc
     b = sorted(tuple(r) for r in rec.content_recommendations(profiles, vectors, eaten).collect())
     assert [(u, r, f) for u, r, f, _ in a] == [(u, r, f) for u, r, f, _ in b]
     assert all(abs(x[3] - y[3]) < 1e-9 for x, y in zip(a, b))
+
+
+def test_approx_quantiles_rank_error(spark, data_root):
+    from platewise.plans import meal_tables
+
+    data_dir = os.path.join(data_root, "odd")
+    got = meal_tables.approx_measure_quantiles(spark, data_dir).collect()
+    kept = meal_tables.kept_lines(spark, data_dir, numbered=False).select(*meal_tables.MEASURES).toPandas()
+    for r in got:
+        values = np.sort(kept[r.measure].dropna().to_numpy())
+        n = len(values)
+        lo = min(max(math.floor((r.p - 0.01) * n), 1), n)
+        hi = min(max(math.ceil((r.p + 0.01) * n), 1), n)
+        assert r.value in set(values)
+        assert values[lo - 1] <= r.value <= values[hi - 1]
