@@ -1,7 +1,7 @@
 """From landed lines to combined and cleaned meal lines.
 
 ``combined_lines`` types the raw lines and enriches them from the catalog;
-``number_lines`` gives them gapless record ids; ``judge_lines`` applies the
+``number_lines`` gives them gapless record ids; ``apply_cleaning_rules`` applies the
 cleaning rules, splitting kept lines from a reject log.
 """
 
@@ -136,7 +136,7 @@ def reject_reason() -> F.Column:
     )
 
 
-def judge_lines(combined: DataFrame) -> DataFrame:
+def apply_cleaning_rules(combined: DataFrame) -> DataFrame:
     """Adds ``reject_reason`` (NULL for kept lines)."""
     return combined.withColumn("reject_reason", reject_reason())
 
@@ -155,7 +155,7 @@ def rejected_lines(judged: DataFrame) -> DataFrame:
 
 def clean_meals(combined: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(kept lines, reject log) of combined meals; together exactly the input."""
-    judged = judge_lines(combined)
+    judged = apply_cleaning_rules(combined)
     return kept_lines(judged), rejected_lines(judged)
 
 

@@ -39,7 +39,7 @@ def combined_numbered(spark: SparkSession, data_dir: str, keep_source: bool = Fa
 def kept_lines(spark: SparkSession, data_dir: str, numbered: bool = True) -> DataFrame:
     """The kept lines of the cleaning rules; with record ids unless ``numbered`` is False."""
     combined = combined_numbered(spark, data_dir) if numbered else combined_lines(spark, data_dir)
-    return meals.kept_lines(meals.judge_lines(combined))
+    return meals.kept_lines(meals.apply_cleaning_rules(combined))
 
 
 # ---------------------------------------------------------------- stage tables
@@ -56,7 +56,7 @@ def clean_meals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected line with the first rule it fails."""
-    return meals.rejected_lines(meals.judge_lines(combined_numbered(spark, data_dir)))
+    return meals.rejected_lines(meals.apply_cleaning_rules(combined_numbered(spark, data_dir)))
 
 
 def require_columns(df: DataFrame, names: list[str]) -> DataFrame:
@@ -168,7 +168,7 @@ def nulls_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outliers_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per diner: lines passing the completeness and energy rules, and how many are extreme."""
-    judged = meals.judge_lines(combined_lines(spark, data_dir))
+    judged = meals.apply_cleaning_rules(combined_lines(spark, data_dir))
     passing = judged.where(F.col("reject_reason").isNull() | (F.col("reject_reason") == meals.REJECT_HIGH))
     return passing.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -178,7 +178,7 @@ def outliers_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines per cleaning outcome plus the total: always five rows."""
-    judged = meals.judge_lines(combined_lines(spark, data_dir))
+    judged = meals.apply_cleaning_rules(combined_lines(spark, data_dir))
     outcome = F.coalesce(F.col("reject_reason"), F.lit("kept"))
     counts = judged.agg(
         *[F.count_if(outcome == o).alias(o) for o in (meals.REJECT_INCOMPLETE, meals.REJECT_NEGATIVE, meals.REJECT_HIGH, "kept")],

@@ -30,13 +30,22 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("compression", "zstd").parquet(path)
 
 
+def _write_level(tables_by_path: dict[str, DataFrame]) -> None:
+    """Writes independent tables concurrently; Spark overlaps their jobs."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, len(tables_by_path))) as pool:
+        for f in [pool.submit(_write, df, path) for path, df in tables_by_path.items()]:
+            f.result()
+
+
 def refresh_tables(spark: SparkSession, raw: DataFrame, catalog: DataFrame, food_types: DataFrame, out_root: str) -> DataFrame:
     """Rebuilds and publishes every derived meal table; returns (table_name, row_count).
 
     The combined table is written first and read back, so record ids are
     computed once; the clean table is then written and read back, and every
-    later table is computed from that one copy. Each table replaces its
-    previous version.
+    later table is computed from that one copy. Tables of the same dependency
+    level are written concurrently. Each table replaces its previous version.
     """
     prepare(spark)
     root = out_root.rstrip("/")
@@ -46,31 +55,27 @@ def refresh_tables(spark: SparkSession, raw: DataFrame, catalog: DataFrame, food
 
     _write(meals.combine_meals(raw, catalog), path("combine_meals"))
     combined = spark.read.parquet(path("combine_meals"))
-    judged = meals.judge_lines(combined)
-    _write(meals.kept_lines(judged), path("clean_meals"))
-    _write(meals.rejected_lines(judged), path("reject_log"))
+    judged = meals.apply_cleaning_rules(combined)
+    _write_level({path("clean_meals"): meals.kept_lines(judged), path("reject_log"): meals.rejected_lines(judged)})
     clean = spark.read.parquet(path("clean_meals"))
 
-    daily = agg.daily_per_user_mean(clean)
-    user_daily = agg.user_daily_totals(clean)
     typed = agg.attach_type_by_name(clean, food_types)
-    user_type = agg.user_type_totals(typed)
-    _write(daily, path("daily_per_user_mean"))
-    _write(user_daily, path("user_daily_totals"))
-    _write(agg.daily_food_mean(clean), path("daily_food_mean"))
-    _write(user_type, path("user_type_totals"))
-
-    daily_pub = spark.read.parquet(path("daily_per_user_mean"))
-    user_daily_pub = spark.read.parquet(path("user_daily_totals"))
-    _write(trends.weekday_rolling(daily_pub), path("weekday_rolling"))
-    _write(trends.user_rolling(user_daily_pub), path("user_rolling"))
-    _write(
-        trends.type_share(spark.read.parquet(path("user_type_totals")).drop("food_count", *[f"avg_{n}_per_type" for n in NUTRIENTS])),
-        path("type_share"),
-    )
-    _write(trends.with_pct_change(spark.read.parquet(path("weekday_rolling"))), path("daily_pct_change"))
-    _write(trends.with_pct_change(spark.read.parquet(path("user_rolling"))), path("user_pct_change"))
-
+    _write_level({
+        path("daily_per_user_mean"): agg.daily_per_user_mean(clean),
+        path("user_daily_totals"): agg.user_daily_totals(clean),
+        path("daily_food_mean"): agg.daily_food_mean(clean),
+        path("user_type_totals"): agg.user_type_totals(typed),
+    })
+    user_type = spark.read.parquet(path("user_type_totals")).drop("food_count", *[f"avg_{n}_per_type" for n in NUTRIENTS])
+    _write_level({
+        path("weekday_rolling"): trends.weekday_rolling(spark.read.parquet(path("daily_per_user_mean"))),
+        path("user_rolling"): trends.user_rolling(spark.read.parquet(path("user_daily_totals"))),
+        path("type_share"): trends.type_share(user_type),
+    })
+    _write_level({
+        path("daily_pct_change"): trends.with_pct_change(spark.read.parquet(path("weekday_rolling"))),
+        path("user_pct_change"): trends.with_pct_change(spark.read.parquet(path("user_rolling"))),
+    })
     counts = [(name, spark.read.parquet(path(name)).count()) for name in REFRESH_TABLES]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 

@@ -41,7 +41,7 @@ def engine_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-diner daily totals from landed lines against those from API replies."""
     left = agg.user_daily_totals(kept_lines(spark, data_dir, numbered=False))
     right_lines = meals.combined_lines(payload_lines(spark, data_dir), tables.food_catalog(spark, data_dir))
-    right = agg.user_daily_totals(meals.kept_lines(meals.judge_lines(right_lines)))
+    right = agg.user_daily_totals(meals.kept_lines(meals.apply_cleaning_rules(right_lines)))
     return reconcile(left, right, ["date", "user_id"], TOTALS)
 
 
