@@ -243,7 +243,7 @@ def centered_neighbour_terms(vectors: DataFrame, id_col: str, k: int) -> DataFra
     return block_apply(vectors.select(id_col, "vec", "mask", "mean"), id_col, kernel, schema)
 
 
-def approx_neighbours(vectors: DataFrame, id_col: str, k: int, rounds: int = 8, window: int = 12,
+def approx_neighbours(vectors: DataFrame, id_col: str, k: int, rounds: int = 12, window: int = 16,
                       seed: int = 42, rows_per_partition: int = 4096) -> DataFrame:
     """(id, neighbour, similarity, rank): k near neighbours per row by cosine, found approximately.
 
