@@ -3,6 +3,10 @@
 A side is broadcast only after its row count has been checked against a
 bound; beyond the bound the join stays a shuffle join, which Spark's adaptive
 execution may still turn into a broadcast at run time when it is small.
+
+The checked count of a plan over a fixed set of input files cannot change,
+so it is remembered per (plan, input files) for the life of the process; new
+or rewritten files change the file list and trigger a new count.
 """
 
 from __future__ import annotations
@@ -13,8 +17,27 @@ from pyspark.sql import functions as F
 # Dimension sides up to this many rows are broadcast (a catalog row is < 1 KB).
 BROADCAST_MAX_ROWS = 1_000_000
 
+_checked_rows: dict[tuple, int] = {}
+
+
+def _key(df: DataFrame) -> tuple | None:
+    try:
+        return (df.semanticHash(), tuple(sorted(df.inputFiles())))
+    except Exception:
+        return None
+
+
+def bounded_count(df: DataFrame, max_rows: int) -> int:
+    """Row count of ``df`` up to ``max_rows + 1`` (a cheap bounded check)."""
+    key = _key(df)
+    if key is not None and key in _checked_rows:
+        return _checked_rows[key]
+    n = df.limit(max_rows + 1).count()
+    if key is not None and key[1]:
+        _checked_rows[key] = n
+    return n
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if bounded_count(df, max_rows) <= max_rows else df
