@@ -34,6 +34,7 @@ def payload_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """API replies per parse status: bad_json, missing_key, unequal_arrays or ok."""
     return payloads.skipped_payloads(tables.meal_payloads(spark, data_dir))
 
 

@@ -203,3 +203,15 @@ lastv AS (SELECT url, label, arg_max(v, k) AS v FROM cells GROUP BY url, label)
 SELECT p.url, trim(""" + _decode("p.title") + """) AS food_name, """ + ", ".join(
     f"(SELECT v FROM lastv WHERE lastv.url = p.url AND lastv.label = '{lbl.replace(chr(39), chr(39) * 2)}') AS {col}" for lbl, col in _LABELS
 ) + "\nFROM parts p"
+
+PAYLOAD_STATUS_COUNTS_SQL = """
+SELECT CASE WHEN NOT json_valid(body) THEN 'bad_json'
+  WHEN TRY_CAST(json_extract(body, '$.user_id') AS DOUBLE[]) IS NULL OR TRY_CAST(json_extract(body, '$.meal_id') AS DOUBLE[]) IS NULL
+    OR TRY_CAST(json_extract(body, '$.heure_repas') AS VARCHAR[]) IS NULL OR TRY_CAST(json_extract(body, '$.aliment_id') AS DOUBLE[]) IS NULL
+    OR TRY_CAST(json_extract(body, '$.quantity') AS DOUBLE[]) IS NULL THEN 'missing_key'
+  WHEN NOT (len(json_extract(body, '$.user_id')::JSON[]) = len(json_extract(body, '$.meal_id')::JSON[])
+    AND len(json_extract(body, '$.user_id')::JSON[]) = len(json_extract(body, '$.heure_repas')::JSON[])
+    AND len(json_extract(body, '$.user_id')::JSON[]) = len(json_extract(body, '$.aliment_id')::JSON[])
+    AND len(json_extract(body, '$.user_id')::JSON[]) = len(json_extract(body, '$.quantity')::JSON[])) THEN 'unequal_arrays'
+  ELSE 'ok' END AS status, count(*) AS count
+FROM meal_payloads GROUP BY 1"""

@@ -57,6 +57,7 @@ ORACLES: dict[str, str] = {
     "score_diagnostics": anomaly.SCORE_DIAGNOSTICS_SQL,
     "temporal_stability": anomaly.TEMPORAL_STABILITY_SQL,
     "payload_extract": sources.PAYLOAD_EXTRACT_SQL,
+    "payload_status_counts": sources.PAYLOAD_STATUS_COUNTS_SQL,
     "engine_reconcile": sources.ENGINE_RECONCILE_SQL,
     "extraction_plan": sources.EXTRACTION_PLAN_SQL,
     "resume_point": sources.RESUME_POINT_SQL,
