@@ -83,7 +83,7 @@ def _group_keys() -> dict:
     }
 
 
-def number_lines(df: DataFrame, id_col: str = "meal_record_id") -> DataFrame:
+def number_lines(df: DataFrame, id_col: str = "meal_record_id", counted: DataFrame | None = None) -> DataFrame:
     """Adds gapless ids 1..N in date, time, user, slot, food, quantity, file, arrival order.
 
     A global ``row_number`` would pull every line through one task. Instead
@@ -94,6 +94,11 @@ def number_lines(df: DataFrame, id_col: str = "meal_record_id") -> DataFrame:
     group's start within its day. No window ever sees more than a day's
     distinct times or the list of days. Rows tied on every ordering column
     are identical in those columns, so ids repeat across runs and partitionings.
+
+    ``counted`` may give a narrower table with the same ``date`` and ``time``
+    rows as ``df`` (for example the typed lines before an enrichment join that
+    neither adds nor drops lines); group sizes are then counted from it, which
+    scans two columns instead of recomputing the numbered window.
     """
     keys = _group_keys()
     key_names = list(keys)
@@ -101,9 +106,12 @@ def number_lines(df: DataFrame, id_col: str = "meal_record_id") -> DataFrame:
     rest = [c for c in RECORD_ORDER if c not in ("date", "time") and c in df.columns]
     within = Window.partitionBy(*key_names).orderBy(*[F.col(c).asc_nulls_last() for c in rest])
     numbered = df.withColumns(keys).withColumn("_g_rn", F.row_number().over(within))
-    # The window output is already partitioned by the group keys, so the
-    # group counts need no further shuffle.
-    counts = numbered.groupBy(*key_names).agg(F.max("_g_rn").alias("count"))
+    if counted is not None:
+        counts = counted.select("date", "time").withColumns(keys).groupBy(*key_names).agg(F.count(F.lit(1)).alias("count"))
+    else:
+        # The window output is already partitioned by the group keys, so the
+        # group counts need no further shuffle.
+        counts = numbered.groupBy(*key_names).agg(F.max("_g_rn").alias("count"))
     days = counts.groupBy(*day_keys).agg(F.sum("count").alias("day_count"))
     before_day = Window.orderBy(*day_keys).rowsBetween(Window.unboundedPreceding, -1)
     day_offsets = days.select(*day_keys, F.coalesce(F.sum("day_count").over(before_day), F.lit(0)).alias("_day_offset"))
@@ -118,8 +126,12 @@ def number_lines(df: DataFrame, id_col: str = "meal_record_id") -> DataFrame:
 
 
 def combine_meals(raw: DataFrame, catalog: DataFrame, keep_source: bool = False) -> DataFrame:
-    """Combined meals: typed, enriched, numbered lines with their totals."""
-    out = number_lines(combined_lines(raw, catalog))
+    """Combined meals: typed, enriched, numbered lines with their totals.
+
+    The catalog join keeps every line exactly once (catalog ids are unique),
+    so group sizes are counted on the typed date and time alone.
+    """
+    out = number_lines(combined_lines(raw, catalog), counted=type_raw_lines(raw))
     extra = ["source_file", "landed_at"] if keep_source else []
     return out.select(*COMBINED_COLUMNS, *[c for c in extra if c in out.columns])
 
