@@ -183,3 +183,15 @@ def test_approx_quantiles_rank_error(spark, data_root):
         hi = min(max(math.ceil((r.p + 0.01) * n), 1), n)
         assert r.value in set(values)
         assert values[lo - 1] <= r.value <= values[hi - 1]
+
+
+def test_global_split_share_on_ratings(spark, data_root):
+    from platewise.plans import recommend_jobs
+
+    for folder in ("sf0.01", "odd"):
+        parts = recommend_jobs.split_global(spark, os.path.join(data_root, folder)).groupBy("part").count().collect()
+        counts = {r["part"]: r["count"] for r in parts}
+        n = sum(counts.values())
+        share = counts.get("test", 0) / n
+        tolerance = 0.01 if n >= 10_000 else 0.05
+        assert n >= 500 and abs(share - 0.2) <= tolerance
