@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.workers import ship_by_value
 from platewise.llm.components import components
-from platewise.llm.words import mix, shingle_sets, split_words
+from platewise.llm.words import mix, shingle_sets, small_batches, split_words
 from platewise.session import materialize
 
 SHINGLE, PERCENT = 4, 85
@@ -53,7 +53,7 @@ def _measure(shingle: int):
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.uint32)
         names = ["doc_id", "text_hash", "n", "node", "slice", "counts"]
-        for batch in batches:
+        for batch in small_batches(batches):
             starts, hashes, node = _sets(batch, shingle)
             counts += np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS).astype(np.uint32)
             none = pa.nulls(len(node))
@@ -74,7 +74,7 @@ def _add_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _prefixes(counts: np.ndarray, shingle: int, percent: int):
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             starts, hashes, node = _sets(batch, shingle)
             seen = counts[(hashes % np.uint64(COUNTERS)).astype(np.int64)]
             chosen, needs = [], []
@@ -232,8 +232,11 @@ def set_bytes(shingle: int):
 
     @F.arrow_udf("binary")
     def hashed(texts: pa.Array) -> pa.Array:
-        starts, hashes = shingle_sets(split_words(texts, lower=True), shingle)
-        return pa.array([hashes[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])], pa.binary())
+        found = []
+        for batch in small_batches([pa.record_batch([texts], ["text"])]):
+            starts, hashes = shingle_sets(split_words(batch["text"], lower=True), shingle)
+            found += [hashes[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])]
+        return pa.array(found, pa.binary())
 
     return hashed
 

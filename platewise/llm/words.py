@@ -5,6 +5,7 @@ A word is a run of characters other than space and the ASCII controls 9 to 13.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -48,6 +49,15 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return bounds - bounds[0], data
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text, which bounds the arrays made from them."""
+    for batch in batches:
+        ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch[column]), 0), dtype=np.int64))
+        cuts = np.unique(np.append(np.searchsorted(ends, np.arange(0, ends[-1] if len(ends) else 0, size)), [0, len(ends)]))
+        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            yield batch.slice(a, b - a)
+
+
 def split_words(texts: pa.Array, lower: bool = False) -> Words:
     """Splits every text into words; a null text has none. ``lower`` lower-cases A-Z only."""
     texts = pc.fill_null(as_array(texts), "")
