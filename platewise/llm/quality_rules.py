@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from platewise.functions.workers import ship_by_value
 from platewise.llm.words import Words, as_array, split_words, utf8_bytes
@@ -31,7 +32,7 @@ FENCE = 3.0
 MIN_GROUP = 30
 #: Each share and the least excess over the upper quartile that can fail a document.
 SHARES = {"symbol_share": 0.05, "repeat_share": 0.25, "dup_line_share": 0.35, "upper_share": 0.15}
-MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long, n_upper long"
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper"]
 
 
 def _sums(flags: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -63,7 +64,7 @@ def repeated_words(words: Words, window: int = WINDOW) -> np.ndarray:
     return out
 
 
-@F.arrow_udf(f"struct<{MEASURES.replace(' long', ': long')}>")
+@F.arrow_udf(StructType([StructField(name, LongType()) for name in MEASURES]))
 def measure(texts: pa.Array) -> pa.Array:
     """The measures of whole texts, as one struct."""
     texts = pc.fill_null(as_array(texts), "")
@@ -84,7 +85,7 @@ def measure(texts: pa.Array) -> pa.Array:
     n_lines = np.bincount(owner, minlength=len(texts))
     distinct = np.bincount(np.unique(pairs) // max(len(code.dictionary), 1), minlength=len(texts))
     found = [words.counts, _sums(points & ~blank, starts), _sums(table[raw], starts), n_lines - distinct, repeated_words(words), n_lines, _sums(upper, starts)]
-    return pa.StructArray.from_arrays([pa.array(np.asarray(x, np.int64)) for x in found], [x.split()[0] for x in MEASURES.split(", ")])
+    return pa.StructArray.from_arrays([pa.array(np.asarray(x, np.int64)) for x in found], MEASURES)
 
 
 def shares(m: Column) -> dict[str, Column]:
