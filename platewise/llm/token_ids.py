@@ -20,6 +20,8 @@ from platewise.llm.words import as_array
 
 #: A worker keeps the ids of so many distinct words from task to task.
 KEPT_WORDS = 400_000
+#: Words whose ids are joined at a time.
+JOINED = 200_000
 _SPACE = r"\x09-\x0D\x1c-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 _TOUCHING = rf"^ | $| [{_SPACE}]|[{_SPACE}] "
 
@@ -82,7 +84,11 @@ def encode(path: str, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndar
     code = np.append(np.insert(code, firsts[1:], len(table)), len(table))  # the end id follows each text
     length = sizes[code]
     ends = np.cumsum(length)
-    out = ids[np.arange(ends[-1]) + np.repeat(origin[code] - ends + length, length)]
+    out = np.empty(ends[-1], np.uint32)
+    for a in range(0, len(code), JOINED):
+        some = slice(a, a + JOINED)
+        first, last = ends[a] - length[a], ends[some][-1]
+        out[first:last] = ids[np.arange(first, last) + np.repeat(origin[code[some]] - ends[some] + length[some], length[some])]
     return np.append(0, ends[np.cumsum(counts + 1) - 1]), out
 
 
