@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from platewise.functions.workers import ship_by_value
-from platewise.llm.words import Words, as_array, split_words, utf8_bytes
+from platewise.llm.words import Words, as_array, small_batches, split_words, utf8_bytes
 from platewise.session import materialize
 
 SYMBOLS = "#*$%&|<>"
@@ -67,7 +67,12 @@ def repeated_words(words: Words, window: int = WINDOW) -> np.ndarray:
 @F.arrow_udf(StructType([StructField(name, LongType()) for name in MEASURES]))
 def measure(texts: pa.Array) -> pa.Array:
     """The measures of whole texts, as one struct."""
-    texts = pc.fill_null(as_array(texts), "")
+    parts = [_measure(b["text"]) for b in small_batches([pa.record_batch([as_array(texts)], ["text"])])]
+    return pa.StructArray.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *x])) for x in zip(*parts)] or [pa.array([], pa.int64())] * len(MEASURES), MEASURES)
+
+
+def _measure(texts: pa.Array) -> list[np.ndarray]:
+    texts = pc.fill_null(texts, "")
     words = split_words(texts)
     starts, raw = utf8_bytes(texts)
     points = (raw & 0xC0) != 0x80
@@ -84,8 +89,7 @@ def measure(texts: pa.Array) -> pa.Array:
     pairs = owner * max(len(code.dictionary), 1) + code.indices.to_numpy()[filled].astype(np.int64)
     n_lines = np.bincount(owner, minlength=len(texts))
     distinct = np.bincount(np.unique(pairs) // max(len(code.dictionary), 1), minlength=len(texts))
-    found = [words.counts, _sums(points & ~blank, starts), _sums(table[raw], starts), n_lines - distinct, repeated_words(words), n_lines, _sums(upper, starts)]
-    return pa.StructArray.from_arrays([pa.array(np.asarray(x, np.int64)) for x in found], MEASURES)
+    return [words.counts, _sums(points & ~blank, starts), _sums(table[raw], starts), n_lines - distinct, repeated_words(words), n_lines, _sums(upper, starts)]
 
 
 def shares(m: Column) -> dict[str, Column]:
