@@ -61,7 +61,7 @@ def _first_dot_only(c: Column) -> Column:
     pos = F.instr(c, ".")
     return F.when(
         pos > 0,
-        F.concat(F.substring(c, F.lit(1), pos), F.regexp_replace(F.substring(c, pos + 1, 1 << 20), r"\.", "")),
+        F.concat(F.substring(c, F.lit(1), pos), F.regexp_replace(F.substr(c, pos + 1), r"\.", "")),
     ).otherwise(c)
 
 

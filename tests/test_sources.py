@@ -56,3 +56,17 @@ def test_extraction_plan_skips_loaded_days(spark):
         (1, dt.date(2024, 10, 31), "2024_10"), (1, dt.date(2024, 11, 2), "2024_11"),
         (2, dt.date(2024, 10, 31), "2024_10"), (2, dt.date(2024, 11, 1), "2024_11"),
     ]
+
+
+def test_lines_without_a_diner_are_landed(spark, tmp_path):
+    import datetime as dt
+
+    from platewise.sources import payloads
+
+    day = dt.date(2024, 3, 5)
+    lines = spark.createDataFrame(
+        [(None, 1, day, "08:00:00", 5, 1.0), (7, 1, day, "08:00:00", 5, 1.0)],
+        "user_id long, meal_id long, date date, time string, food_id long, quantity double")
+    payloads.land_lines(lines, str(tmp_path / "landed"))
+    landed = spark.read.option("header", "true").csv(str(tmp_path / "landed"))
+    assert sorted(r.user_id or "" for r in landed.collect()) == ["", "7"]
