@@ -2,10 +2,9 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, which does not survive billions of rows. ``exact_quantiles``
-instead narrows each requested rank to a short value bracket with a
-bounded-memory sketch (``percentile_approx``), counts the rows below the
-bracket, and ranks only the rows inside it. The bracket holds about
-6 / accuracy of the rows, so its window partition stays small.
+counts the rows of each distinct value, orders those counts in range partitions
+and finds a rank from the partitions' totals, then inside one partition. Values
+that repeat millions of times are one row by then.
 """
 
 from __future__ import annotations
@@ -15,103 +14,44 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SKETCH_ACCURACY = 100_000
-_MARGIN = 3.0 / SKETCH_ACCURACY
-# Up to this many non-NULL values per column, Spark's exact ``percentile``
-# (whose buffer holds the column's distinct values) is used directly.
-EXACT_BUFFER_ROWS = 2_000_000
+from platewise.session import materialize
 
 
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> dict[tuple[str, float], float | None]:
     """Exact linear-interpolation quantiles (position p * (n - 1) from 0) of non-NULL values.
 
-    Returns {(column, p): value}; only a handful of scalars reach the driver.
-    Columns small enough for a bounded buffer use Spark's exact aggregate in
-    one pass; larger ones use the sketch bracket.
+    Returns {(column, p): value}, None for a column without values. The driver
+    sees one total for each column and partition, and the values asked for.
     """
-    proj = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
-    sizes = proj.agg(*[F.count(c).alias(c) for c in columns]).first()
-    small = [c for c in columns if sizes[c] <= EXACT_BUFFER_ROWS]
-    result: dict[tuple[str, float], float | None] = {}
-    if small:
-        row = proj.agg(*[F.percentile(c, F.array(*[F.lit(float(p)) for p in probs])).alias(c) for c in small]).first()
-        for c in small:
-            values = row[c]
-            for p, v in zip(probs, values if values is not None else [None] * len(probs)):
-                result[(c, p)] = v
-    large = [c for c in columns if c not in small]
-    if not large:
-        return result
-    result.update(_bracket_quantiles(proj.select(*large), large, probs))
-    return result
-
-
-def _bracket_quantiles(proj: DataFrame, columns: list[str], probs: list[float]) -> dict[tuple[str, float], float | None]:
-    """Exact quantiles of large columns via a sketch bracket, a count below it and a ranked bracket."""
-    bounds_probs = sorted({min(1.0, max(0.0, p + s * _MARGIN)) for p in probs for s in (-1, 1)})
-    first = proj.agg(
-        *[F.count(c).alias(f"n_{i}") for i, c in enumerate(columns)],
-        *[F.percentile_approx(c, bounds_probs, SKETCH_ACCURACY).alias(f"b_{i}") for i, c in enumerate(columns)],
-    ).first()
-    plan = []  # (id, column, p, lo, hi, k_floor, k_ceil, frac)
-    result: dict[tuple[str, float], float | None] = {}
-    for i, c in enumerate(columns):
-        n = first[f"n_{i}"]
-        sketch = dict(zip(bounds_probs, first[f"b_{i}"] or []))
-        for p in probs:
-            if not n:
-                result[(c, p)] = None
-                continue
-            pos = p * (n - 1)
-            lo = sketch[min(1.0, max(0.0, p - _MARGIN))]
-            hi = sketch[min(1.0, max(0.0, p + _MARGIN))]
-            if p - _MARGIN <= 0:
-                lo = None
-            if p + _MARGIN >= 1:
-                hi = None
-            plan.append((len(plan), c, p, lo, hi, math.floor(pos), math.ceil(pos), pos - math.floor(pos)))
-    if not plan:
-        return result
-
-    def inside(c, lo, hi):
-        cond = F.col(c).isNotNull()
-        if lo is not None:
-            cond = cond & (F.col(c) >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col(c) <= F.lit(hi))
-        return cond
-
-    below = proj.agg(
-        *[
-            (F.count_if(F.col(c) < F.lit(lo)) if lo is not None else F.lit(0)).alias(f"below_{pid}")
-            for pid, c, _, lo, _, _, _, _ in plan
-        ]
-    ).first()
-    members = proj.select(
-        F.explode(
-            F.array_compact(
-                F.array(*[F.when(inside(c, lo, hi), F.struct(F.lit(pid).alias("pid"), F.col(c).alias("v")))
-                          for pid, c, _, lo, hi, _, _, _ in plan])
-            )
-        ).alias("m")
-    ).select("m.pid", "m.v")
-    ranked = members.withColumn("r", F.row_number().over(Window.partitionBy("pid").orderBy("v")) - 1)
-    wanted = None
-    for pid, _, _, _, _, kf, kc, _ in plan:
-        b = below[f"below_{pid}"]
-        cond = (F.col("pid") == pid) & F.col("r").isin(kf - b, kc - b)
-        wanted = cond if wanted is None else (wanted | cond)
-    picked = {(r["pid"], r["r"]): r["v"] for r in ranked.where(wanted).collect()}
-    for pid, c, p, _, _, kf, kc, frac in plan:
-        b = below[f"below_{pid}"]
-        vf, vc = picked.get((pid, kf - b)), picked.get((pid, kc - b))
-        if vf is None or vc is None:
-            # The sketch missed its guarantee; fall back to the exact aggregate for this one.
-            vals = proj.agg(F.percentile(c, p)).first()[0]
-            result[(c, p)] = vals
-        else:
-            result[(c, p)] = vf + (vc - vf) * frac
-    return result
+    pairs = F.explode(F.array(*[F.struct(F.lit(i).alias("c"), F.col(c).cast("double").alias("v")) for i, c in enumerate(columns)]))
+    counts = df.select(pairs.alias("pair")).select("pair.*").where("v is not null").groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
+    counts = materialize(counts.repartitionByRange("c", "v").withColumn("part", F.spark_partition_id()), "value-counts")
+    totals = counts.groupBy("c", "part").agg(F.sum("n").alias("n")).orderBy("c", "part").collect()
+
+    size = {i: sum(r["n"] for r in totals if r["c"] == i) for i in range(len(columns))}
+    wanted = {(i, f(p * (size[i] - 1))) for i in size if size[i] for p in probs for f in (math.floor, math.ceil)}
+    ranks, before = [], dict.fromkeys(size, 0)
+    for r in totals:
+        c, first = r["c"], before[r["c"]]
+        before[c] += r["n"]
+        ranks += [(c, r["part"], k, k - first) for i, k in wanted if i == c and first <= k < before[c]]
+    if not ranks:
+        return {(c, p): None for c in columns for p in probs}
+
+    asked = df.sparkSession.createDataFrame(ranks, "c int, part int, rank long, inside long")
+    upto = F.sum("n").over(Window.partitionBy("c", "part").orderBy("v"))
+    ordered = counts.join(asked.select("c", "part").distinct(), ["c", "part"], "left_semi").withColumn("upto", upto)
+    here = (F.col("inside") < F.col("upto")) & (F.col("inside") >= F.col("upto") - F.col("n"))
+    value = {(r["c"], r["rank"]): r["v"] for r in ordered.join(asked, ["c", "part"]).where(here).select("c", "rank", "v").collect()}
+
+    def quantile(i: int, p: float) -> float | None:
+        if not size[i]:
+            return None
+        at = p * (size[i] - 1)
+        low, high = value[i, math.floor(at)], value[i, math.ceil(at)]
+        return low if low == high else low + (high - low) * (at - math.floor(at))
+
+    return {(c, p): quantile(i, p) for i, c in enumerate(columns) for p in probs}
 
 
 def describe(df: DataFrame, columns: list[str]) -> DataFrame:

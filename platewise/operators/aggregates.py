@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.columns import NUTRIENTS, TOTALS, safe_ratio
-from platewise.functions.sizing import broadcast_if_small
 
 
 def user_daily_totals(kept: DataFrame) -> DataFrame:
@@ -48,13 +47,13 @@ def type_lookup(food_types: DataFrame) -> DataFrame:
 
 def attach_type_by_name(lines: DataFrame, food_types: DataFrame) -> DataFrame:
     """Adds ``food_type`` by exact name match; never adds lines."""
-    lookup = broadcast_if_small(type_lookup(food_types))
+    lookup = type_lookup(food_types)
     return lines.join(lookup, "food_name", "left")
 
 
 def attach_type_by_id(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Adds the catalog's ``food_type`` by food id; never adds lines."""
-    lookup = broadcast_if_small(catalog.select(F.col("food_id").cast("bigint").alias("food_id"), "food_type"))
+    lookup = catalog.select(F.col("food_id").cast("bigint").alias("food_id"), "food_type")
     return lines.join(lookup, "food_id", "left")
 
 

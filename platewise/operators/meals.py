@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.columns import NUTRIENTS, TOTALS, catalog_number, strict_date, strict_time
-from platewise.functions.sizing import broadcast_if_small
 
 # Published column order of combined meals.
 COMBINED_COLUMNS = [
@@ -65,7 +64,7 @@ def combined_lines(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     the line table is never shuffled for this join. Keeps ``source_file`` and
     ``landed_at`` when present; no record id yet.
     """
-    foods = broadcast_if_small(catalog_nutrients(catalog))
+    foods = catalog_nutrients(catalog)
     lines = type_raw_lines(raw)
     return with_totals(lines.join(foods, "food_id", "left"))
 

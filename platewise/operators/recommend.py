@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.columns import safe_ratio
-from platewise.functions.sizing import broadcast_if_small
 from platewise.functions.workers import ship_by_value
 from platewise.operators import similarity as sim
 from platewise.operators.ratings import top_k
+from platewise.session import materialize
 
 TOP_K = 5
 
@@ -50,7 +50,7 @@ def user_cf(ratings: DataFrame, k: int = TOP_K) -> DataFrame:
     score(i) = sum over neighbours of sim * rating (0 when unrated) / neighbour count.
     """
     items = item_list(ratings)
-    neighbours = sim.top_neighbours(user_vectors(ratings, items), "user_id", k)
+    neighbours = materialize(sim.top_neighbours(user_vectors(ratings, items), "user_id", k), "neighbours")
     sizes = neighbours.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_neigh"))
     votes = neighbours.join(
         ratings.select(F.col("user_id").alias("neighbour"), "item", "rating"), "neighbour"
@@ -94,7 +94,7 @@ def item_cf(ratings: DataFrame, item_sim: DataFrame, k: int = TOP_K) -> DataFram
     both = item_sim.select("item_a", "item_b", "similarity").unionByName(
         item_sim.select(F.col("item_b").alias("item_a"), F.col("item_a").alias("item_b"), "similarity")
     )
-    small = broadcast_if_small(both)
+    small = both
     votes = ratings.select("user_id", F.col("item").alias("item_b"), "rating").join(small, "item_b").groupBy(
         "user_id", F.col("item_a").alias("item")
     ).agg(
@@ -159,7 +159,7 @@ def food_similarity(vectors: DataFrame) -> DataFrame:
 
 def user_profiles(ratings: DataFrame, vectors: DataFrame) -> DataFrame:
     """Rating-weighted mean of each diner's known food vectors."""
-    known = ratings.select("user_id", "food_id", "rating").join(broadcast_if_small(vectors), "food_id")
+    known = ratings.select("user_id", "food_id", "rating").join(vectors, "food_id")
     long = known.select("user_id", "rating", F.posexplode("vector").alias("pos", "x"))
     sums = long.groupBy("user_id", "pos").agg(
         F.sum(F.col("rating") * F.col("x")).alias("s"), F.sum("rating").alias("w")

@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.columns import NUTRIENTS, TOTALS
-from platewise.functions.sizing import broadcast_if_small
 from platewise.functions.stats import describe, exact_quantiles_long, median_fill, pearson_matrix, approx_quantiles_long
 from platewise.operators import aggregates as agg
 from platewise.operators import meals
 from platewise.operators import trends
 from platewise.sources import tables
-from platewise.session import materialize, prepare
+from platewise.session import fresh_path, materialize, prepare
 
 REQUIRED_COLUMNS = ["user_id", "meal_id", "date", "time", "food_id", "quantity", "calories"]
 
@@ -44,14 +43,24 @@ def kept_lines(spark: SparkSession, data_dir: str, numbered: bool = True) -> Dat
 
 # ---------------------------------------------------------------- stage tables
 
-def combine_meals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed raw lines, numbered 1..N, enriched from the catalog, with line totals."""
-    return combined_numbered(spark, data_dir)
+def combine_meals(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Typed raw lines, numbered 1..N, enriched from the catalog, with line totals; written as a table.
 
+    ``out_path`` is a folder to create, by default a new one below the shared folder.
+    """
+    return materialize(combined_numbered(spark, data_dir), "combined-meals", out_path)
 
-def clean_meals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kept lines of the cleaning rules, marked Normal."""
-    return kept_lines(spark, data_dir)
+
+def clean_meals(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Kept lines of the cleaning rules, marked Normal.
+
+    Writes them as ``clean_meals`` and every other line, with its reason, as
+    ``reject_log`` below ``out_root`` (by default a new shared folder).
+    """
+    root = out_root or fresh_path(spark, "clean-meals")
+    judged = meals.apply_cleaning_rules(materialize(combined_numbered(spark, data_dir), "combined-meals"))
+    materialize(meals.rejected_lines(judged), path=f"{root}/reject_log")
+    return materialize(meals.kept_lines(judged), path=f"{root}/clean_meals")
 
 
 def reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,17 +68,16 @@ def reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return meals.rejected_lines(meals.apply_cleaning_rules(combined_numbered(spark, data_dir)))
 
 
-def require_columns(df: DataFrame, names: list[str]) -> DataFrame:
+def require_columns(present: list[str], names: list[str]) -> None:
     """Fails, naming every missing column, before any job runs."""
-    missing = [n for n in names if n not in df.columns]
+    missing = [n for n in names if n not in present]
     if missing:
         raise ValueError(f"missing required columns: {', '.join(missing)}")
-    return df
 
 
 def meal_overview(combined: DataFrame) -> DataFrame:
     """One row: counts, date range, distinct diners and slots, and NULL presence."""
-    require_columns(combined, REQUIRED_COLUMNS)
+    require_columns(combined.columns, REQUIRED_COLUMNS)
     return combined.agg(
         F.count(F.lit(1)).alias("row_count"),
         F.min("date").alias("first_date"),
@@ -82,7 +90,9 @@ def meal_overview(combined: DataFrame) -> DataFrame:
 
 
 def validate_meals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Checks required columns of combined meals and reports an overview."""
+    """Checks the stored tables for the required columns and reports an overview of the combined meals."""
+    stored = [tables.read_table(spark, data_dir, t).columns for t in (tables.MEAL_LINES, tables.FOOD_CATALOG)]
+    require_columns([*stored[0], *({"calories"} & set(stored[1]))], REQUIRED_COLUMNS)
     return meal_overview(combined_lines(spark, data_dir))
 
 
@@ -152,7 +162,7 @@ def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = kept_lines(spark, data_dir)
-    base = broadcast_if_small(trends.weekday_rolling(agg.daily_per_user_mean(kept_lines(spark, data_dir, numbered=False))))
+    base = trends.weekday_rolling(agg.daily_per_user_mean(kept_lines(spark, data_dir, numbered=False)))
     return trends.baseline_deviation(kept, base)
 
 

@@ -17,7 +17,7 @@ from platewise.operators import iforest
 from platewise.operators.ratings import split_global
 from platewise.plans import model_store
 from platewise.plans.meal_tables import kept_lines
-from platewise.session import materialize, shared_path
+from platewise.session import fresh_path, materialize, shared_path
 from platewise.sources import tables
 
 SEED = 42
@@ -187,7 +187,7 @@ def kmeans_assign(spark: SparkSession, data_dir: str, model_root: str | None = N
 
 def cluster_training(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Fits, profiles and saves the clustering; returns the assignments."""
-    out_root = out_root or shared_path(spark, "models", "clustering")
+    out_root = out_root or shared_path(spark, "models", "clustering-training")
     _, scaler, _, labels, centroids = fitted_clusters(spark, data_dir)
     model_store.save_clusters(spark, scaler, centroids, out_root)
     profile = cl.cluster_profile(kept_lines(spark, data_dir, numbered=False), labels)
@@ -196,9 +196,12 @@ def cluster_training(spark: SparkSession, data_dir: str, out_root: str | None =
     return labels.select("user_id", "cluster")
 
 
-def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_profile(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """What marks each cluster; also written as JSON to ``out_path``, by default a new shared folder."""
     _, _, _, labels, _ = fitted_clusters(spark, data_dir)
-    return cl.cluster_profile(kept_lines(spark, data_dir, numbered=False), labels)
+    profile = materialize(cl.cluster_profile(kept_lines(spark, data_dir, numbered=False), labels), "cluster-profile")
+    profile.write.json(out_path or fresh_path(spark, "cluster-profile-json"))
+    return profile
 
 
 def cluster_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,11 +211,9 @@ def cluster_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_meals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each kept line with its diner's cluster (NULL when the diner has none)."""
-    from platewise.functions.sizing import broadcast_if_small
-
     _, _, _, labels, _ = fitted_clusters(spark, data_dir)
     kept = kept_lines(spark, data_dir).select("meal_record_id", "user_id")
-    return kept.join(broadcast_if_small(labels.select("user_id", "cluster")), "user_id", "left").select(
+    return kept.join(labels.select("user_id", "cluster"), "user_id", "left").select(
         "meal_record_id", "user_id", "cluster"
     )
 

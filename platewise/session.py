@@ -1,8 +1,8 @@
 """Session settings and the shared working folder.
 
 Jobs that cut lineage or publish tables write below the folder named by
-``spark.checkpoint.dir`` (a shared filesystem on a cluster). Only when the
-session has none -- a local run or a test -- is a fresh local folder taken.
+``spark.checkpoint.dir`` (a shared filesystem on a cluster). Only a local
+session may leave it unset; it then gets a fresh local folder.
 """
 
 from __future__ import annotations
@@ -43,13 +43,15 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a new local one only if unset."""
+    """The shared checkpoint folder of the session; a local session without one gets a new local folder."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured:
             sc.setCheckpointDir(configured)
+        elif not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         else:
             sc.setCheckpointDir(tempfile.mkdtemp(prefix="platewise-ckpt-"))
         current = sc.getCheckpointDir()
@@ -67,15 +69,17 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return shared_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+def materialize(df: DataFrame, name: str = "stage", path: str | None = None) -> DataFrame:
     """Writes ``df`` once as Parquet in a new shared folder and returns the re-read table.
 
+    ``path`` names the folder to create instead; it must not exist yet.
+
     Multi-pass jobs (fitting, exact quantiles) scan the written copy instead of
     recomputing the pipeline for every pass; the copy lives on the shared
     filesystem, so losing an executor loses nothing.
     """
-    path = fresh_path(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
+    path = path or fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -87,13 +87,10 @@ def test_approx_neighbours_quality(spark):
     assert good >= 0.9 * len(mat)
 
 
-@pytest.mark.parametrize("buffer_rows", [0, 10_000_000])
-def test_exact_quantiles_match_numpy(spark, monkeypatch, buffer_rows):
-    from platewise.functions import stats
-
-    monkeypatch.setattr(stats, "EXACT_BUFFER_ROWS", buffer_rows)
+@pytest.mark.parametrize("repeats", [300, 20_000])
+def test_exact_quantiles_match_numpy(spark, repeats):
     rng = np.random.default_rng(1)
-    values = np.concatenate([rng.normal(size=5000), np.full(300, 2.5), [None] * 10])
+    values = np.concatenate([rng.normal(size=5000), np.full(repeats, 0.5), [None] * 10])
     df = spark.createDataFrame([(None if v is None else float(v),) for v in values], "x double")
     got = exact_quantiles(df, ["x"], [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0])
     clean = np.array([v for v in values if v is not None], dtype=float)
@@ -143,6 +140,20 @@ def test_iforest_finds_planted_outliers(spark):
     assert again == scores
 
 
+def test_quantiles_of_several_columns_and_of_none(spark):
+    df = spark.createDataFrame([(1.0, None, 4), (3.0, None, 4), (2.0, None, None)], "a double, b double, c int")
+    assert exact_quantiles(df, ["a", "b", "c"], [0.25, 0.5]) == {
+        ("a", 0.25): 1.5, ("a", 0.5): 2.0, ("b", 0.25): None, ("b", 0.5): None, ("c", 0.25): 4.0, ("c", 0.5): 4.0,
+    }
+
+
+@pytest.mark.parametrize("rows, sample", [(100, 100), (1000, 256), (100_000, 256)])
+def test_every_isolation_tree_has_a_full_sample(spark, rows, sample):
+    df = spark.range(rows).withColumn("x", F.rand(1))
+    roots = iforest.fit_forest(df, ["x"], "id").where("node_id = 0").collect()
+    assert len(roots) == 100 and {r["size"] for r in roots} == {sample}
+
+
 def test_food_vectors_from_catalog(spark, data_root):
     from platewise.plans import recommend_jobs
 

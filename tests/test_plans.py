@@ -9,7 +9,7 @@ from platewise.plans import anomaly_jobs, meal_tables, source_jobs
 PYTHON_NODES = ["ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF"]
 RELATIONAL = [
     meal_tables.daily_per_user_mean, meal_tables.user_daily_totals, meal_tables.daily_food_mean, meal_tables.user_type_totals,
-    meal_tables.user_pct_change, meal_tables.daily_pct_change, meal_tables.type_share, meal_tables.clean_meals,
+    meal_tables.user_pct_change, meal_tables.daily_pct_change, meal_tables.type_share, meal_tables.kept_lines,
     meal_tables.nulls_by_user, meal_tables.cleaning_counts, meal_tables.macro_energy_shares, meal_tables.meal_calendar_parts,
     anomaly_jobs.anomaly_reasons, source_jobs.extraction_plan, source_jobs.html_nutrition, source_jobs.payload_lines,
 ]
@@ -42,7 +42,7 @@ def test_extraction_plan_pushes_the_date_range(spark, data_root, capsys):
 
 
 def test_record_numbering_has_no_single_partition_over_lines(spark, data_root, capsys):
-    plan = _plan(meal_tables.combine_meals(spark, os.path.join(data_root, "sf0.001")), capsys)
+    plan = _plan(meal_tables.combined_numbered(spark, os.path.join(data_root, "sf0.001")), capsys)
     # the only single-partition exchange carries the per-day totals (one row per calendar day)
     single = [b for b in plan.split("\n\n") if ") Exchange" in b and "Arguments: SinglePartition" in b]
     assert single
