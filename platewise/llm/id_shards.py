@@ -15,6 +15,7 @@ do no harm. Files go through ``pyarrow.fs``, to any store it knows.
 from __future__ import annotations
 
 import io
+import itertools
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -29,7 +30,7 @@ from pyspark.sql.window import Window
 
 from platewise.functions.workers import ship_by_value
 from platewise.llm.token_ids import encode, tokenizer_file
-from platewise.llm.words import mix
+from platewise.llm.words import mix, small_batches
 from platewise.session import fresh_path, materialize
 
 NULL_KEY = np.iinfo(np.int64).min
@@ -128,7 +129,7 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1)
         name = f"shard-{shard:06d}-{uuid.uuid4().hex[:8]}"
         keys, sizes = [], []
         with store.open_output_stream(f"{base}/{name}.ids") as out:
-            for batch in (b for bs in ([first], batches) for b in bs):
+            for batch in small_batches(itertools.chain([first], batches)):
                 starts, ids = encode(tokenizer, batch["text"], end_id)
                 out.write(ids.astype(f"<u{width}").tobytes())
                 keys.append(batch["doc_id"].fill_null(NULL_KEY).to_numpy())

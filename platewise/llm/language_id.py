@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.workers import ship_by_value
 from platewise.llm.gru import Adam, Params, backward, forward, new_layer, softmax
-from platewise.llm.words import as_array, split_words, utf8_bytes
+from platewise.llm.words import as_array, small_batches, split_words, utf8_bytes
 
 UNKNOWN = "und"
 PIECE = 24
@@ -72,9 +72,8 @@ def word_probabilities(model: LanguageModel, vocabulary: pa.StringArray) -> np.n
 def identify(model: LanguageModel | None, text: Column) -> Column:
     """Struct of ``lang_pred`` and ``score`` for whole texts."""
 
-    @F.arrow_udf("struct<lang_pred: string, score: double>")
-    def label(texts: pa.Array) -> pa.Array:
-        texts = pc.fill_null(as_array(texts), "")
+    def label_some(texts: pa.Array) -> pa.Array:
+        texts = pc.fill_null(texts, "")
         words = split_words(texts)
         lettered = np.asarray(pc.match_substring_regex(texts, r"\p{L}"))
         sums = word_probabilities(model, words.vocabulary)
@@ -84,6 +83,11 @@ def identify(model: LanguageModel | None, text: Column) -> Column:
         scores = np.where(lettered, np.minimum(pooled.max(1), 1.0), 0.0)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
+    @F.arrow_udf("struct<lang_pred: string, score: double>")
+    def label(texts: pa.Array) -> pa.Array:
+        parts = [label_some(b["text"]) for b in small_batches([pa.record_batch([as_array(texts)], ["text"])])]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct({"lang_pred": pa.string(), "score": pa.float64()}))
+
     if model is None:
         return F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     return label(text)
@@ -92,12 +96,13 @@ def identify(model: LanguageModel | None, text: Column) -> Column:
 def sample(labelled: DataFrame) -> DataFrame:
     """A bounded sample for training: in each language the least-hashed row of each of ``SAMPLE_DOCS`` buckets.
 
-    Rows are chosen by doc_id first, so that no text is shuffled.
+    Rows are chosen by doc_id first, so that no text is shuffled; at most
+    ``SAMPLE_DOCS`` ids for each language are broadcast.
     """
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     order = F.xxhash64("doc_id", F.lit(1))
     chosen = known.groupBy("lang", F.pmod(order, F.lit(SAMPLE_DOCS))).agg(F.min_by("doc_id", order).alias("doc_id"))
-    return known.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    return known.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi").select("doc_id", "lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
 
 
 def fit(labelled: DataFrame, seed: int = 7) -> LanguageModel | None:
