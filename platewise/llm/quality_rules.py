@@ -130,7 +130,8 @@ def _judged(measured: DataFrame, limits: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` (text, lang, source and any others) that pass, with their columns unchanged."""
     m = measure(F.col("text"))
-    limits = thresholds(docs.select("lang", "source", m.alias("m")).select("lang", "source", *(c.alias(s) for s, c in shares(F.col("m")).items())))
+    measured = docs.select("lang", "source", m.alias("m")).select("lang", "source", *(c.alias(s) for s, c in shares(F.col("m")).items()))
+    limits = materialize(thresholds(measured), "quality-limits")  # of known size, so that Spark need not shuffle texts to join them
     rows = docs.select(F.struct(*docs.columns).alias("row"), "lang", "source", m.alias("m")).withColumns(shares(F.col("m")))
     return _judged(rows, limits).where("kept").select("row.*")
 
