@@ -133,3 +133,35 @@ def user_habits(kept: DataFrame) -> DataFrame:
         safe_ratio("sd", "mean").alias("calorie_cv"),
         safe_ratio("weekend_mean", "weekday_mean").alias("weekend_ratio"),
     )
+
+
+def food_pairs(meals: DataFrame, meal_count: int) -> DataFrame:
+    """Foods eaten together, from one row per meal with its distinct ``foods`` in ascending order.
+
+    A meal holds each food once, so its pairs are bounded by the catalog
+    however many lines a shared account logs; pairs are counted where they
+    are made and only the counts are shuffled.
+    """
+    firsts = meals.select("foods", F.posexplode("foods").alias("i", "food_a"))
+    pairs = firsts.select("food_a", F.explode(F.slice("foods", F.col("i") + 2, F.size("foods"))).alias("food_b"))
+    together = pairs.groupBy("food_a", "food_b").agg(F.count(F.lit(1)).alias("meals"))
+    single = meals.select(F.explode("foods").alias("food")).groupBy("food").agg(F.count(F.lit(1)).alias("n"))
+    joined = together.join(single.select(F.col("food").alias("food_a"), F.col("n").alias("n_a")), "food_a").join(
+        single.select(F.col("food").alias("food_b"), F.col("n").alias("n_b")), "food_b"
+    )
+    count = F.lit(float(meal_count))
+    return joined.select(
+        "food_a", "food_b", "meals", (F.col("meals") / count).alias("support"),
+        (F.col("meals") * count / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"),
+    )
+
+
+def restated_days(kept: DataFrame, refresh: str, last_day: str) -> DataFrame:
+    """Diner-days up to ``last_day`` with lines that landed at or after ``refresh``: totals before and after them."""
+    late = F.col("landed_at") >= F.lit(refresh).cast("timestamp")
+    days = kept.where(F.col("date") <= F.lit(last_day).cast("date")).groupBy("date", "user_id").agg(
+        F.count_if(late).alias("late_lines"),
+        *[F.sum(F.when(~late, F.col(t))).alias(f"published_{t}") for t in TOTALS],
+        *[F.sum(t).alias(t) for t in TOTALS],
+    )
+    return days.where(F.col("late_lines") > 0)

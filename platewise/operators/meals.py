@@ -185,3 +185,14 @@ def deduplicate(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     record id are all kept.
     """
     return df.dropDuplicates(keys) if keys else df.dropDuplicates()
+
+
+LINE_KEY = ["user_id", "meal_id", "date", "time", "food_id", "quantity"]
+
+
+def merge_copies(landed: DataFrame, inbox: DataFrame) -> DataFrame:
+    """One row for each distinct line of two typed tables, with its number of copies in either (NULL equals NULL)."""
+    both = landed.select(*LINE_KEY, F.lit(1).alias("landed"), F.lit(0).alias("inbox")).unionByName(
+        inbox.select(*LINE_KEY, F.lit(0).alias("landed"), F.lit(1).alias("inbox"))
+    )
+    return both.groupBy(*LINE_KEY).agg(F.sum("landed").alias("landed_copies"), F.sum("inbox").alias("inbox_copies"))

@@ -260,3 +260,21 @@ def attach_type_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_type_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = kept_lines(spark, data_dir).select("meal_record_id", "food_id")
     return agg.attach_type_by_id(kept, tables.food_catalog(spark, data_dir)).select("meal_record_id", "food_id", "food_type")
+
+
+# The monthly run whose published diner-days are checked, and the last day it covered.
+REFRESHED_AT = "2024-07-05 00:00:00+00:00"
+REFRESHED_TO = "2024-06-30"
+
+
+def restated_days(spark: SparkSession, data_dir: str, refresh: str = REFRESHED_AT, last_day: str = REFRESHED_TO) -> DataFrame:
+    """Published diner-days that lines arriving after a monthly run have changed, with old and new totals."""
+    return agg.restated_days(kept_lines(spark, data_dir, numbered=False), refresh, last_day)
+
+
+def food_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Foods eaten in the same meal: how often, and how much more often than by chance."""
+    dated = kept_lines(spark, data_dir, numbered=False).where(F.col("date").isNotNull())
+    foods = dated.groupBy("user_id", "date", "meal_id").agg(F.sort_array(F.collect_set("food_id")).alias("foods"))
+    meal_foods = materialize(foods.select("foods"), "meal-foods")
+    return agg.food_pairs(meal_foods, meal_foods.count())

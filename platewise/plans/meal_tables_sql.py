@@ -331,3 +331,31 @@ SELECT meal_record_id, user_id, date, 'calories' AS nutrient, total_calories AS
 UNION ALL SELECT meal_record_id, user_id, date, 'lipids', total_lipids FROM kept
 UNION ALL SELECT meal_record_id, user_id, date, 'carbs', total_carbs FROM kept
 UNION ALL SELECT meal_record_id, user_id, date, 'protein', total_protein FROM kept"""
+
+# Kept lines with their arrival time, without record ids.
+KEPT_LANDED = "WITH" + TYPED_LINES + "," + CATALOG + """,
+arrived AS (
+  SELECT t.*, c.calories * t.quantity AS total_calories, c.lipids * t.quantity AS total_lipids,
+    c.carbs * t.quantity AS total_carbs, c.protein * t.quantity AS total_protein
+  FROM typed t JOIN cat c USING (food_id)
+  WHERE t.quantity <= 100 AND c.calories BETWEEN 0 AND 5000 AND c.lipids IS NOT NULL AND c.carbs IS NOT NULL AND c.protein IS NOT NULL
+)"""
+
+RESTATED_DAYS_SQL = KEPT_LANDED + """
+SELECT date, user_id, count(*) FILTER (late) AS late_lines,
+  sum(total_calories) FILTER (NOT late) AS published_total_calories, sum(total_lipids) FILTER (NOT late) AS published_total_lipids,
+  sum(total_carbs) FILTER (NOT late) AS published_total_carbs, sum(total_protein) FILTER (NOT late) AS published_total_protein,
+  sum(total_calories) AS total_calories, sum(total_lipids) AS total_lipids, sum(total_carbs) AS total_carbs, sum(total_protein) AS total_protein
+FROM (SELECT *, landed_at >= '2024-07-05 00:00:00' AS late FROM arrived WHERE date <= DATE '2024-06-30')
+GROUP BY date, user_id HAVING count(*) FILTER (late) > 0"""
+
+FOOD_PAIRS_SQL = KEPT_LANDED + """,
+eaten AS (SELECT DISTINCT user_id, date, meal_id, food_id FROM arrived WHERE date IS NOT NULL),
+n AS (SELECT count(*) AS n FROM (SELECT DISTINCT user_id, date, meal_id FROM eaten)),
+single AS (SELECT food_id, count(*) AS n FROM eaten GROUP BY food_id),
+pair AS (
+  SELECT a.food_id AS food_a, b.food_id AS food_b, count(*) AS meals
+  FROM eaten a JOIN eaten b USING (user_id, date, meal_id) WHERE a.food_id < b.food_id GROUP BY ALL
+)
+SELECT food_a, food_b, meals, meals / n.n AS support, meals * n.n / (sa.n * sb.n) AS lift
+FROM pair JOIN single sa ON sa.food_id = food_a JOIN single sb ON sb.food_id = food_b CROSS JOIN n"""

@@ -7,7 +7,7 @@ assignment run over the whole line or diner table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.stats import exact_quantiles
@@ -196,6 +196,34 @@ def cluster_training(spark: SparkSession, data_dir: str, out_root: str | None =
     return labels.select("user_id", "cluster")
 
 
+#: Bits that hold the month in the number of a diner's month.
+MONTH_BITS = 17
+
+
+def cluster_history(spark: SparkSession, data_dir: str, model_root: str | None = None) -> DataFrame:
+    """Each diner's cluster month by month under one saved clustering (trained first when none is given).
+
+    A diner's month is treated as a diner of its own, numbered by diner and
+    month, so that features and assignment are those of the training.
+    """
+    if model_root is None:
+        model_root = fresh_path(spark, "clustering")
+        cluster_training(spark, data_dir, model_root)
+    scaler, centroids = model_store.load_clusters(spark, model_root)
+    month = (F.year("date") * 12 + F.month("date") - 1).cast("bigint")
+    dated = kept_lines(spark, data_dir, numbered=False).where(F.col("date").isNotNull())
+    monthly = dated.withColumn("user_id", F.shiftleft("user_id", MONTH_BITS).bitwiseOR(month))
+    features = materialize(cl.user_features(monthly), "monthly-features")
+    labels = cl.assign(cl.standardized_vectors(features, scaler), centroids)
+    code = F.col("user_id").bitwiseAND(F.lit((1 << MONTH_BITS) - 1))
+    found = labels.select(
+        F.shiftright("user_id", MONTH_BITS).alias("user_id"),
+        F.format_string("%04d-%02d", F.floor(code / 12), code % 12 + 1).alias("month"), "cluster",
+    )
+    earlier = F.lag("cluster").over(Window.partitionBy("user_id").orderBy("month"))
+    return found.withColumn("previous_cluster", earlier).withColumn("changed", F.col("cluster") != F.col("previous_cluster"))
+
+
 def cluster_profile(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """What marks each cluster; also written as JSON to ``out_path``, by default a new shared folder."""
     _, _, _, labels, _ = fitted_clusters(spark, data_dir)

@@ -12,7 +12,7 @@ from platewise.operators import forecast as fc
 from platewise.operators import meals
 from platewise.plans.meal_tables import daily_per_user_mean, kept_lines
 from platewise.session import materialize, prepare, shared_path
-from platewise.sources import listing, pages, payloads, tables
+from platewise.sources import landed_csv, listing, pages, payloads, tables
 
 # Parameters of the collection window and of the resume rule.
 PLAN_START = "2024-11-01"
@@ -156,15 +156,61 @@ def result_sink(spark: SparkSession, data_dir: str, stamp: str = "20250615_00000
 DAY_NUMBERS = {"Monday": 1, "Tuesday": 2, "Wednesday": 3, "Thursday": 4, "Friday": 5, "Saturday": 6, "Sunday": 7}
 
 
-def normalize_for_compare(df: DataFrame) -> DataFrame:
-    """Day-name columns become 1-7 from Monday and booleans become 0/1, so tables compare by value."""
+def normalize_for_compare(df: DataFrame, day_columns: tuple[str, ...] = ("weekday", "day_of_week")) -> DataFrame:
+    """Day names become 1-7 from Monday and booleans become 0/1, so tables compare by value."""
     days = F.create_map(*[x for k, v in DAY_NUMBERS.items() for x in (F.lit(k), F.lit(v))])
     cols = []
     for field in df.schema.fields:
-        if field.name == "weekday":
+        kind = field.dataType.simpleString()
+        if field.name in day_columns and kind == "string":
             cols.append(F.try_element_at(days, F.col(field.name)).alias(field.name))
-        elif field.dataType.simpleString() == "boolean":
+        elif kind == "boolean":
             cols.append(F.col(field.name).cast("int").alias(field.name))
         else:
             cols.append(F.col(field.name))
     return df.select(*cols)
+
+
+def compare_versions(left: DataFrame, right: DataFrame, keys: list[str], tolerance: float = 0.001) -> DataFrame:
+    """For each key of two versions of a table, whether each column means the same in both.
+
+    Keys are unique and not NULL. Doubles may differ by less than ``tolerance``.
+    A key that only one version has differs in every column.
+    """
+    measures = [c for c in left.columns if c not in keys]
+    sides = [normalize_for_compare(df).select(*keys, F.struct(*measures).alias(side)) for df, side in ((left, "l"), (right, "r"))]
+    in_both = F.col("l").isNotNull() & F.col("r").isNotNull()
+
+    def same(c: str) -> F.Column:
+        a, b = F.col(f"l.{c}"), F.col(f"r.{c}")
+        equal = a.eqNullSafe(b)
+        if dict(left.dtypes)[c] == "double":
+            equal = equal | F.coalesce(F.abs(a - b) < tolerance, F.lit(False))
+        return (in_both & equal).alias(f"{c}_comparison")
+
+    return sides[0].join(sides[1], keys, "full").select(*keys, *[same(c) for c in measures])
+
+
+def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed monthly files against the lines they brought: loaded, no_lines or not_listed."""
+    listed = tables.landing_files(spark, data_dir).where(F.col("path").startswith("raw_data_ingestion/") & F.col("path").endswith(".csv"))
+    brought = tables.meal_lines(spark, data_dir).groupBy(F.col("source_file").alias("path")).agg(F.count(F.lit(1)).alias("n"))
+    status = F.when(F.col("n").isNull(), "no_lines").when(F.col("listed"), "loaded").otherwise("not_listed")
+    return listed.select("path", "size_bytes", F.lit(True).alias("listed")).join(brought, "path", "full").select(
+        "path", "size_bytes", F.coalesce("n", F.lit(0)).alias("lines"), status.alias("status")
+    )
+
+
+def site_catalog(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """The site's foods with category, subcategory and nutrients; written as a table to ``out_path``, by default a new shared folder."""
+    facts = html_nutrition(spark, data_dir).drop("food_name").withColumnRenamed("url", "food_url")
+    columns = ["category", "category_url", "subcategory", "subcategory_url", "food_url", "food_name"]
+    foods = html_links(spark, data_dir).join(facts, "food_url").select(*columns, *[c for c in facts.columns if c != "food_url"])
+    return materialize(foods, "site-catalog", out_path)
+
+
+def merge_inbox(spark: SparkSession, data_dir: str, inbox_root: str, out_path: str | None = None) -> DataFrame:
+    """Landed lines and those of the monthly files below ``inbox_root`` in one written table that holds each line once."""
+    inbox, _ = landed_csv.ingest(spark, inbox_root)
+    landed = meals.type_raw_lines(tables.meal_lines(spark, data_dir))
+    return materialize(meals.merge_copies(landed, inbox), "merged-lines", out_path)

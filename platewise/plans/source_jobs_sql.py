@@ -215,3 +215,14 @@ SELECT CASE WHEN NOT json_valid(body) THEN 'bad_json'
     AND len(json_extract(body, '$.user_id')::JSON[]) = len(json_extract(body, '$.quantity')::JSON[])) THEN 'unequal_arrays'
   ELSE 'ok' END AS status, count(*) AS count
 FROM meal_payloads GROUP BY 1"""
+
+LANDING_AUDIT_SQL = """
+WITH listed AS (SELECT path, size_bytes FROM landing_files WHERE path LIKE 'raw^_data^_ingestion/%.csv' ESCAPE '^'),
+brought AS (SELECT source_file AS path, count(*) AS n FROM meal_lines GROUP BY source_file)
+SELECT path, size_bytes, coalesce(n, 0) AS lines,
+  CASE WHEN b.path IS NULL THEN 'no_lines' WHEN l.path IS NULL THEN 'not_listed' ELSE 'loaded' END AS status
+FROM listed l FULL JOIN brought b USING (path)"""
+
+SITE_CATALOG_SQL = f"""
+SELECT l.category, l.category_url, l.subcategory, l.subcategory_url, l.food_url, l.food_name, n.* EXCLUDE (url, food_name)
+FROM ({HTML_LINKS_SQL}) l JOIN ({HTML_NUTRITION_SQL}) n ON n.url = l.food_url"""

@@ -70,6 +70,10 @@ ORACLES: dict[str, str] = {
     "forecast_metrics": sources.FORECAST_METRICS_SQL,
     "html_links": sources.HTML_LINKS_SQL,
     "html_nutrition": sources.HTML_NUTRITION_SQL,
+    "landing_audit": sources.LANDING_AUDIT_SQL,
+    "site_catalog": sources.SITE_CATALOG_SQL,
+    "restated_days": meals.RESTATED_DAYS_SQL,
+    "food_pairs": meals.FOOD_PAIRS_SQL,
     "quantity_ratings": recs.QUANTITY_RATINGS_SQL,
     "frequency_ratings": recs.FREQUENCY_RATINGS_SQL,
     "balance_ratings": recs.BALANCE_RATINGS_SQL,
