@@ -26,6 +26,8 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 WINDOW = 3
+#: Text measured at a time; the running sums take many times its size.
+MEASURED_BYTES = 2_000_000
 #: Spread above the upper quartile, in interquartile ranges, that still counts as usual.
 FENCE = 3.0
 #: Groups with fewer documents use the merged sketch of their language.
@@ -67,7 +69,7 @@ def repeated_words(words: Words, window: int = WINDOW) -> np.ndarray:
 @F.arrow_udf(StructType([StructField(name, LongType()) for name in MEASURES]))
 def measure(texts: pa.Array) -> pa.Array:
     """The measures of whole texts, as one struct."""
-    parts = [_measure(b["text"]) for b in small_batches([pa.record_batch([as_array(texts)], ["text"])])]
+    parts = [_measure(b["text"]) for b in small_batches([pa.record_batch([as_array(texts)], ["text"])], size=MEASURED_BYTES)]
     return pa.StructArray.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *x])) for x in zip(*parts)] or [pa.array([], pa.int64())] * len(MEASURES), MEASURES)
 
 

@@ -49,13 +49,17 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return bounds - bounds[0], data
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 8_000_000) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``size`` bytes of text, which bounds the arrays made from them."""
+def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text, which bounds the arrays made from them.
+
+    What Arrow no longer uses goes back to the system after each, as workers live on between tasks.
+    """
     for batch in batches:
         ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch[column]), 0), dtype=np.int64))
         cuts = np.unique(np.append(np.searchsorted(ends, np.arange(0, ends[-1] if len(ends) else 0, size)), [0, len(ends)]))
         for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
             yield batch.slice(a, b - a)
+            pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array, lower: bool = False) -> Words:
