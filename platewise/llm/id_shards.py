@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from platewise.functions.workers import ship_by_value
-from platewise.llm.token_ids import encode, tokenizer_file
+from platewise.llm.token_ids import ENCODED_BYTES, encode, tokenizer_file
 from platewise.llm.words import mix, small_batches
 from platewise.session import fresh_path, materialize
 
@@ -129,7 +129,7 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1)
         name = f"shard-{shard:06d}-{uuid.uuid4().hex[:8]}"
         keys, sizes = [], []
         with store.open_output_stream(f"{base}/{name}.ids") as out:
-            for batch in small_batches(itertools.chain([first], batches)):
+            for batch in small_batches(itertools.chain([first], batches), size=ENCODED_BYTES):
                 starts, ids = encode(tokenizer, batch["text"], end_id)
                 out.write(ids.astype(f"<u{width}").tobytes())
                 keys.append(batch["doc_id"].fill_null(NULL_KEY).to_numpy())

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.workers import ship_by_value
-from platewise.llm.token_ids import encode, tokenizer_file
+from platewise.llm.token_ids import ENCODED_BYTES, encode, tokenizer_file
 from platewise.llm.words import small_batches
 
 #: Pieces that wait in a task for a place; a choice looks at all of them.
@@ -156,7 +156,7 @@ def pack_texts(docs: DataFrame, tokenizer: str, end_id: int = 0, limits: Limits
                 held[k] = held[k][0], held[k][1].copy()  # lets go of the batch
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], [c.split()[0] for c in PIECES.split(", ")])
 
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, size=ENCODED_BYTES):
             starts, ids = encode(tokenizer, batch["text"], end_id)
             for doc_id, a, b in zip(batch["doc_id"].to_pylist(), starts[:-1].tolist(), starts[1:].tolist()):
                 held[number] = doc_id, ids[a:b]

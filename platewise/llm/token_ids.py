@@ -20,6 +20,8 @@ from platewise.llm.words import as_array
 
 #: A worker keeps the ids of so many distinct words from task to task.
 KEPT_WORDS = 400_000
+#: Text encoded at a time; larger batches repeat fewer words.
+ENCODED_BYTES = 8_000_000
 #: Words whose ids are joined at a time.
 JOINED = 200_000
 _SPACE = r"\x09-\x0D\x1c-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
