@@ -50,13 +50,17 @@ def backward(layer: Params, symbols: np.ndarray, trace: list, d_states: np.ndarr
         grads["state"] += h.T @ inner
         flowing = d * keep + inner @ layer["state"].T
         all_gates.append(np.concatenate([d_keep, d_reset, d_new], 1))
-    np.add.at(grads["inputs"], symbols[::-1].ravel(), np.concatenate(all_gates))
+    order = np.argsort(symbols[::-1].ravel(), kind="stable")
+    met, firsts = np.unique(symbols[::-1].ravel()[order], return_index=True)
+    grads["inputs"][met] = np.add.reduceat(np.concatenate(all_gates)[order], firsts)
     return grads
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
-    e = np.exp(scores - scores.max(-1, keepdims=True))
-    return e / e.sum(-1, keepdims=True)
+    e = scores - scores.max(-1, keepdims=True)
+    np.exp(e, out=e)
+    e /= e.sum(-1, keepdims=True)
+    return e
 
 
 class Adam:

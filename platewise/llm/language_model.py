@@ -4,7 +4,11 @@ The output is factored by word class: the network predicts the next word's
 class, and counts over the whole training corpus predict the word within it.
 The most frequent words are classes of their own, all others are classed by
 their ending. The state is carried from window to window, so a document of any
-length is scored as one sequence.
+length is learned from and scored as one sequence.
+
+The network learns from every training text. In each round all partitions start
+from the same parameters and learn from their own texts; the mean of what they
+reach, weighted by tokens, starts the next round.
 
 Texts are encoded once, in blocks with vocabularies of their own. Counts meet by
 word across blocks, and each block gets back only its own words' counts, so no
@@ -36,8 +40,10 @@ CLASSES = 1 + FREQUENT + ENDINGS
 HIDDEN = 24
 SMOOTHING = 0.1
 WINDOW, TOGETHER = 48, 256
-#: Bounds of the training sample: documents, and characters of each.
-SAMPLE_DOCS, SAMPLE_CHARS, EPOCHS = 1536, 6000, 3
+#: Rounds of training, and texts that are learned from side by side.
+ROUNDS, LEARNED_TOGETHER = 3, 64
+#: A corpus of fewer tokens is read several times, at most once a round; every other one is read once.
+FEW_TOKENS = 3_000_000
 
 
 @dataclass
@@ -106,43 +112,95 @@ def count_corpus(blocks: DataFrame) -> tuple[Corpus, DataFrame]:
     return Corpus(int(class_tokens.sum()) + ends, int(class_distinct.sum()) + (ends > 0), ends, frequent, class_tokens, class_distinct), totals
 
 
-def train(sequences: list[np.ndarray], seed: int = 3) -> LanguageModel:
-    """Truncated backpropagation through time over class sequences; each ends with ``END``."""
-    rng = np.random.default_rng(seed)
-    model = LanguageModel(new_layer(rng, CLASSES, HIDDEN), {"w": np.zeros((HIDDEN, CLASSES), np.float32), "b": np.zeros(CLASSES, np.float32)})
-    if not sequences:
-        return model
-    model.output["b"][:] = np.log(np.bincount(np.concatenate(sequences), minlength=CLASSES) + 1.0)
-    adam = Adam([model.layer, model.output], 0.01)
-    sequences = sorted(sequences, key=len)
-    groups = [sequences[i : i + 64] for i in range(0, len(sequences), 64)]
-    for epoch in range(EPOCHS):
-        for k in rng.permutation(len(groups)):
-            group = groups[k]
-            target = np.full((max(map(len, group)), len(group)), -1)
-            for i, s in enumerate(group):
-                target[: len(s), i] = s
-            before = np.concatenate([np.full((1, len(group)), END), np.maximum(target[:-1], 0)])
-            state = np.zeros((len(group), HIDDEN), np.float32)
-            for a in range(0, len(target), WINDOW):
-                state = _learn(model, adam, before[a : a + WINDOW], target[a : a + WINDOW], state, 1 - 0.9 * epoch / EPOCHS)
-    return model
+def new_model(corpus: Corpus, seed: int = 3) -> LanguageModel:
+    """A network that has seen class frequencies only."""
+    layer = new_layer(np.random.default_rng(seed), CLASSES, HIDDEN)
+    seen = corpus.class_tokens.copy()
+    seen[END] = corpus.ends
+    return LanguageModel(layer, {"w": np.zeros((HIDDEN, CLASSES), np.float32), "b": np.log(seen + 1).astype(np.float32)})
+
 
+def learn(model: LanguageModel, adam: Adam, classes: np.ndarray, starts: np.ndarray, rate_share: float) -> None:
+    """Truncated backpropagation through time over whole sequences side by side; the state goes from window to window."""
+    order = np.argsort(-np.diff(starts), kind="stable")
+    starts, sizes = starts[:-1][order], np.diff(starts)[order]
+    state, last = np.zeros((len(sizes), HIDDEN), np.float32), np.full(len(sizes), END)
+    for a in range(0, int(sizes.max(initial=0)), WINDOW):
+        going = int((sizes > a).sum())  # the longest come first
+        at = a + np.arange(min(WINDOW, int(sizes[0]) - a))[:, None]
+        inside = at < sizes[:going]
+        target = classes[np.where(inside, starts[:going] + at, 0)]
+        before = np.concatenate([last[None, :going], target[:-1]])
+        state, last = _learn(model, adam, before, target, inside, state[:going], rate_share), target[-1]
 
-def _learn(model: LanguageModel, adam: Adam, before: np.ndarray, target: np.ndarray, state: np.ndarray, rate_share: float) -> np.ndarray:
-    """One window; returns the state that the next one starts from."""
+
+def _learn(model: LanguageModel, adam: Adam, before: np.ndarray, target: np.ndarray, inside: np.ndarray, state: np.ndarray, rate_share: float) -> np.ndarray:
+    """One window; returns the state that the next one starts from. Every token weighs the same."""
     trace: list = []
     states = forward(model.layer, before, state, trace)
-    error = softmax(states @ model.output["w"] + model.output["b"])
-    step, sequence = np.nonzero(target >= 0)
-    error[step, sequence, target[step, sequence]] -= 1
-    error *= (target >= 0)[..., None] / np.float32(len(step))
-    flat = error.reshape(-1, CLASSES)
-    output = {"w": states.reshape(-1, HIDDEN).T @ flat, "b": flat.sum(0)}
-    adam.update([backward(model.layer, before, trace, error @ model.output["w"].T), output], rate_share)
+    flat = states.reshape(-1, HIDDEN)
+    error = softmax(flat @ model.output["w"] + model.output["b"])
+    error[np.arange(len(error)), target.ravel()] -= 1
+    error *= inside.reshape(-1, 1) / np.float32(WINDOW * LEARNED_TOGETHER)
+    output = {"w": flat.T @ error, "b": error.sum(0)}
+    adam.update([backward(model.layer, before, trace, (error @ model.output["w"].T).reshape(states.shape)), output], rate_share)
     return states[-1]
 
 
+def _tables(model: LanguageModel) -> list[np.ndarray]:
+    return [*model.layer.values(), *model.output.values()]
+
+
+def _train_part(model: LanguageModel, frequent: list[int], turn: int, passes: int):
+    """Rows of word, ending, held_out, sizes and codes in; the tokens learned from and the parameters reached out."""
+
+    def train_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = LanguageModel({k: v.copy() for k, v in model.layer.items()}, {k: v.copy() for k, v in model.output.items()})
+        adam, seen = Adam([own.layer, own.output], 0.01), 0
+        hashes = np.array(frequent, np.int64)
+        order = np.argsort(hashes)
+        for batch in batches:
+            for k in range(len(batch)):
+                value = lambda name: batch[name][k].values.to_numpy(zero_copy_only=False)
+                word, kind, sizes = value("word"), value("ending").astype(np.int64), value("sizes")
+                if len(hashes):
+                    at = order[np.minimum(np.searchsorted(hashes[order], word), len(hashes) - 1)]
+                    kind = np.where(hashes[at] == word, at + 1, kind)
+                classes = np.insert(kind[np.frombuffer(batch["codes"][k].as_buffer(), np.int32)], np.cumsum(sizes), END)
+                starts = np.append(0, np.cumsum(sizes + 1))
+                texts = np.flatnonzero(~value("held_out"))
+                texts = texts[np.argsort(sizes[texts], kind="stable")]
+                groups = [texts[i : i + LEARNED_TOGETHER] for i in range(0, len(texts), LEARNED_TOGETHER)]
+                groups = [g for i, g in enumerate(groups) if (i + turn) % ROUNDS < passes]
+                for i in np.random.default_rng(turn).permutation(len(groups)):
+                    chosen = np.sort(groups[i])
+                    taken = np.concatenate([classes[starts[t] : starts[t + 1]] for t in chosen])
+                    learn(own, adam, taken, np.append(0, np.cumsum(sizes[chosen] + 1)), 1 - 0.9 * turn / ROUNDS)
+                    seen += len(taken)
+        if seen:
+            flat = np.concatenate([t.ravel() for t in _tables(own)]).astype(np.float32)
+            yield pa.RecordBatch.from_arrays([pa.array([seen], pa.int64()), pa.array([flat.tobytes()], pa.binary())], ["seen", "reached"])
+
+    return train_part
+
+
+def train(blocks: DataFrame, corpus: Corpus) -> LanguageModel:
+    """A network that has learned from every text of ``blocks`` that is not held out, from its first word to its end."""
+    model = new_model(corpus)
+    passes = min(ROUNDS, max(1, FEW_TOKENS // max(corpus.tokens, 1)))
+    for turn in range(ROUNDS):
+        parts = blocks.select("word", "ending", "held_out", "sizes", "codes").mapInArrow(_train_part(model, corpus.frequent, turn, passes), "seen long, reached binary")
+        total, mean = 0, 0.0
+        for r in parts.collect():
+            total += r["seen"]
+            mean = mean + r["seen"] * np.frombuffer(r["reached"], np.float32).astype(np.float64)
+        if total:
+            cuts = np.cumsum([t.size for t in _tables(model)])[:-1]
+            for table, values in zip(_tables(model), np.split(mean / total, cuts)):
+                table[:] = values.reshape(table.shape)
+    return model
+
+
 def class_scores(model: LanguageModel, classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Log probability of each document's class sequence; documents of like length run side by side."""
     sizes, out = np.diff(starts), np.zeros(len(starts) - 1)
@@ -194,18 +252,6 @@ def _score(model: LanguageModel, corpus: Corpus):
     return score
 
 
-def sample_sequences(docs: DataFrame, total: int, corpus: Corpus) -> list[np.ndarray]:
-    """Class sequences of a bounded hashed sample of training documents."""
-    share = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(1 << 30)) < int((1 << 30) * min(1.0, SAMPLE_DOCS / max(total, 1)))
-    taken = docs.where(share & ~F.col("held_out")).select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text")).limit(2 * SAMPLE_DOCS).toPandas()
-    words = split_words(pa.array(taken.sort_values(["doc_id", "text"])["text"], pa.string()), lower=True)
-    kind = ending_class(words.vocabulary)
-    own = {w: k for k, w in enumerate(corpus.frequent, 1)}
-    for k, w in enumerate(word_hashes(words.vocabulary).view(np.int64).tolist()):
-        kind[k] = own.get(w, kind[k])
-    return [np.append(kind[words.codes[a:b]], END) for a, b in zip(words.starts[:-1], words.starts[1:])]
-
-
 def score_texts(docs: DataFrame) -> DataFrame:
     """Scores ``docs`` (doc_id, text, held_out), learning from those not held out.
 
@@ -214,7 +260,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "held_out")
     blocks = materialize(docs.mapInArrow(_encode, BLOCK), "encoded")
     corpus, totals = count_corpus(blocks)
-    model = train(sample_sequences(docs, corpus.ends, corpus))
+    model = train(blocks, corpus)
     own = blocks.select("block", F.posexplode(F.arrays_zip("word", "n")).alias("code", "x")).select("block", "code", "x.*")
     known = totals.select(F.col("word").alias("of_word"), "c", _word_class(corpus.frequent).alias("class"))
     news = own.join(known, F.col("word") == F.col("of_word")).where((F.col("c") != F.col("n")) | (F.col("class") <= FREQUENT))

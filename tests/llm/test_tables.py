@@ -187,6 +187,14 @@ def test_language_model_base_scores_and_order(docs, empty):
     assert language_model.score_texts(empty.withColumn("held_out", F.lit(False))).count() == 0
 
 
+def test_language_model_learns_whole_texts(spark):
+    late = "red green blue " * 150
+    rows = [(i, f"{'x' * 6000} {late}", False) for i in range(640)] + [(999, late, True)]
+    found = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").coalesce(1))
+    new = found.where("held_out").first()
+    assert new.score / new.n_tokens > -0.1  # a third of the words each: -0.48 without their order
+
+
 def test_language_of_odd_texts(spark, docs, empty):
     rows = [(i, " ".join(["the and of"] * 9 if i % 2 else ["der und das"] * 9), "en" if i % 2 else "de") for i in range(60)]
     model = language_id.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
