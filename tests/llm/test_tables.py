@@ -167,6 +167,16 @@ def test_shards_are_even_and_keep_equal_texts_together(spark, empty):
     assert sharding.assign(empty).count() == 0
 
 
+def test_a_text_above_a_shards_size_leaves_room_for_others(spark):
+    rows = [(i, "everywhere" if i % 3 == 0 else f"text {i // 6} {i % 3}") for i in range(12_000)]
+    found = sharding.assign(spark.createDataFrame(rows, "doc_id long, text string")).toPandas()
+    sizes = found.groupby("shard").size()
+    assert len(sizes) == 16 and sizes.max() - sizes.min() <= 1
+    common = found.crc == zlib.crc32(b"everywhere")
+    assert found[common].shard.value_counts()[:6].sum() > 0.97 * common.sum()
+    assert (found[~common].groupby("crc").shard.nunique() == 1).mean() > 0.97
+
+
 def test_quality_measures(spark, docs, empty):
     text = "a b c a b c\n\nx | y\nx | y\nÀ #1"
     m = spark.createDataFrame([(text,), (None,)], "text string").select(quality_rules.measure("text").alias("m")).select("m.*").collect()
