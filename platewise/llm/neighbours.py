@@ -3,7 +3,9 @@
 Each vector is listed under its nearest centroid and under every other one
 almost as near, so that vectors on a boundary are found from both sides. The
 centroids form a graph in memory: a search walks to the nearest one and spreads
-from there to all within a ratio of its distance. A query reads those lists.
+from there to all within a ratio of its distance. A query reads those lists, and
+further ones in order of distance until they hold several times the neighbours
+asked for.
 Lists above ``PART`` vectors are read in parts by several tasks.
 
 Vectors that are null, zero, of another length than most, or hold a null or
@@ -24,6 +26,7 @@ from pyspark.sql.window import Window
 
 from platewise.functions.workers import ship_by_value
 from platewise.llm.words import as_array
+from platewise.session import materialize
 
 LIST_SIZE = 256
 #: Bounds of what the driver fits: centroids, and the vectors they are fitted on. Every vector is indexed.
@@ -32,6 +35,10 @@ LINKS = 16
 #: A vector is listed at centroids up to this multiple of the nearest one's distance, a query reads those up to the other.
 LISTED, READ = 1.04, 1.25
 PART = 2048
+#: Ids that a query meets at least, for each neighbour asked for.
+CANDIDATES = 8
+#: Rounds of fitting. Clusters below the first multiple of the mean size are given up, those above the other are divided.
+ROUNDS, SMALL, LARGE = 10, 0.3, 1.5
 
 
 @dataclass
@@ -71,6 +78,18 @@ class Centroids:
         pairs = pairs[d <= ratio * best[pairs // size]]
         return pairs // size, pairs % size
 
+    def widen(self, vectors: np.ndarray, row: np.ndarray, node: np.ndarray, held: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs and, for vectors whose lists hold fewer than ``least`` ids, the nearest lists that hold so many."""
+        size = len(self.points)
+        pairs = [row * size + node]
+        short = np.flatnonzero(np.bincount(row, held[node], len(vectors)) < least)
+        for some in np.array_split(short, len(short) // 512 + 1):
+            order = ((self.points**2).sum(1) - 2 * vectors[some] @ self.points.T).argsort(1, kind="stable")
+            k, at = np.nonzero(held[order].cumsum(1) - held[order] < least)
+            pairs.append(some[k] * size + order[k, at])
+        found = np.unique(np.concatenate(pairs))
+        return found // size, found % size
+
 
 def usable(embedding: Column, length: int) -> Column:
     finite = F.forall(embedding, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
@@ -83,19 +102,27 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def fit(vectors: DataFrame, total: int) -> Centroids:
-    """Centroids by k-means on a bounded hashed sample, each linked with its nearest ones and back."""
+    """Centroids of clusters of like size, by k-means on a bounded hashed sample, each linked with its nearest ones and back."""
     share = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, SAMPLE / total))
     taken = vectors.where(share).limit(2 * SAMPLE).toArrow().sort_by("vec_id")
     data = matrix(taken["embedding"]) if len(taken) else matrix(vectors.limit(1).toArrow()["embedding"])
     rng = np.random.default_rng(5)
     count = max(1, min(total // LIST_SIZE, MAX_CENTROIDS, len(data)))
     points = data[rng.choice(len(data), count, replace=False)]
-    for _ in range(6):
+    for turn in range(ROUNDS):
         nearest = ((points**2).sum(1) - 2 * data @ points.T).argmin(1)
-        held = np.bincount(nearest, minlength=count)
+        held = np.bincount(nearest, minlength=len(points))
         sums = np.zeros_like(points)
         np.add.at(sums, nearest, data)
-        points = np.where(held[:, None] > 0, sums / np.maximum(held, 1)[:, None], data[rng.integers(len(data), size=count)])
+        points = np.where(held[:, None] > 0, sums / np.maximum(held, 1)[:, None], points)
+        small = held < SMALL * len(data) / count
+        if turn == ROUNDS - 1:
+            points = points[~small]
+        elif turn < ROUNDS - 3:
+            large = np.argsort(-held, kind="stable")[: (held > LARGE * len(data) / count).sum()]
+            for given_up, divided in zip(np.flatnonzero(small), large):
+                points[given_up] = data[rng.choice(np.flatnonzero(nearest == divided))]
+    count = len(points)
     order = ((points**2).sum(1) - 2 * points @ points.T).argsort(1)[:, : LINKS + 1]
     links = np.repeat(order[:, :1], 3 * LINKS, 1)
     used = np.zeros(count, int)
@@ -108,17 +135,20 @@ def fit(vectors: DataFrame, total: int) -> Centroids:
     return Centroids(points, links)
 
 
-def listed(vectors: DataFrame, centroids: Centroids, ratio: float) -> DataFrame:
-    """Each vector once for every list within ``ratio``."""
+def listed(vectors: DataFrame, centroids: Centroids, ratio: float, held: np.ndarray | None = None, least: int = 0) -> DataFrame:
+    """``vectors`` with the ``lists`` within ``ratio`` of each, and further ones until they hold ``least`` ids."""
 
     @F.arrow_udf("array<int>")
-    def lists(embedding: pa.Array) -> pa.Array:
-        row, node = centroids.near(matrix(embedding), ratio)
+    def found(embedding: pa.Array) -> pa.Array:
+        data = matrix(embedding)
+        row, node = centroids.near(data, ratio)
+        if held is not None:
+            row, node = centroids.widen(data, row, node, held, least)
         order = np.lexsort((node, row))
         starts = np.searchsorted(row[order], np.arange(len(embedding) + 1))
         return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(node[order], pa.int32()))
 
-    return vectors.withColumn("list", F.explode(lists("embedding")))
+    return vectors.withColumn("lists", found("embedding"))
 
 
 def _nearest(k: int):
@@ -152,7 +182,11 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     if not total:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     centroids = fit(vectors, total)
-    postings, queries = listed(vectors, centroids, LISTED), listed(vectors.where(is_query), centroids, READ)
+    postings = materialize(listed(vectors, centroids, LISTED), "postings").select("vec_id", "embedding", F.explode("lists").alias("list"))
+    held = np.zeros(len(centroids.points), np.int64)
+    for r in postings.groupBy("vec_id").agg(F.min("list").alias("list")).groupBy("list").agg(F.count("*").alias("n")).collect():
+        held[r["list"]] = r["n"]  # each id counts in one list only
+    queries = listed(vectors.where(is_query), centroids, READ, held, CANDIDATES * k + 1).withColumn("list", F.explode("lists"))
     parts = postings.groupBy("list").agg(F.ceil(F.count("*") / PART).cast("long").alias("parts"))
     postings = postings.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")))
     queries = queries.join(parts, "list").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))

@@ -87,6 +87,15 @@ def test_neighbours_equal_brute_force(spark):
     assert neighbours.search(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_lone_vectors_find_as_many_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 4)
+    data = np.random.default_rng(1).standard_normal((400, 8))
+    data[::10] *= 50  # far from all others
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<float>")
+    found = Counter(r.query_id for r in neighbours.search(table, F.col("vec_id") % 5 == 0).collect())
+    assert found == {i: 10 for i in range(0, 400, 5)}
+
+
 def test_packed_pieces_cover_every_document_once(docs, empty, tokenizer):
     rows = packing.pack_texts(docs, tokenizer).collect()
     sequences, seen = {}, Counter()
