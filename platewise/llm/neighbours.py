@@ -155,14 +155,15 @@ def _nearest(k: int):
     def search(postings: pa.Table, queries: pa.Table) -> pa.Table:
         out = [[], [], []]
         if len(postings) and len(queries):
-            ids, data = postings["vec_id"].to_numpy(), matrix(postings["embedding"])
+            rows, data = postings["vec_id"].to_numpy(), matrix(postings["embedding"])
+            order = np.argsort(rows, kind="stable")
+            ids, firsts = np.unique(rows[order], return_index=True)
+            data = data[order]
             for query, vector in zip(queries["query_id"].to_numpy(), matrix(queries["vector"])):
-                score = np.sqrt(((data - vector) ** 2).sum(1))
+                score = np.minimum.reduceat(np.sqrt(((data - vector) ** 2).sum(1)), firsts)
                 score[ids == query] = np.inf
                 near = np.flatnonzero(score <= np.partition(score, min(k, len(score)) - 1)[min(k, len(score)) - 1])
-                near = near[np.lexsort((ids[near], score[near]))]
-                _, first = np.unique(ids[near], return_index=True)
-                near = near[np.sort(first)][:k]
+                near = near[np.lexsort((ids[near], score[near]))][:k]
                 near = near[np.isfinite(score[near])]
                 for column, values in zip(out, (np.full(len(near), query), ids[near], score[near])):
                     column.append(values)

@@ -96,6 +96,15 @@ def test_lone_vectors_find_as_many_neighbours(spark, monkeypatch):
     assert found == {i: 10 for i in range(0, 400, 5)}
 
 
+def test_repeated_ids_take_no_neighbour_away(spark):
+    data = np.random.default_rng(2).standard_normal((200, 8)).astype(np.float32)
+    data[1] = data[0]
+    rows = [(i, v.tolist()) for i, v in enumerate(data)]
+    table = spark.createDataFrame(rows * 2 + rows[1:2] * 12, "vec_id long, embedding array<float>")
+    found = neighbours.search(table, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == np.argsort(((data - data[0]) ** 2).sum(1), kind="stable")[1:11].tolist()
+
+
 def test_packed_pieces_cover_every_document_once(docs, empty, tokenizer):
     rows = packing.pack_texts(docs, tokenizer).collect()
     sequences, seen = {}, Counter()
