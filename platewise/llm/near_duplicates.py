@@ -189,14 +189,11 @@ def measure_documents(docs: DataFrame, shingle: int) -> tuple[DataFrame, np.ndar
     return rows.where("slice is null").select("doc_id", "text_hash", "n", "node"), counts.ravel()
 
 
-def join_similar(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """Links the rows of ``docs`` (doc_id, text) at ``percent`` Jaccard similarity of their ``shingle``-word sets.
-
-    Returns doc_id, text_hash, n_shingles and component_id, the smallest doc_id reachable by links.
-    """
+def _link(docs: DataFrame, shingle: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The measured rows of ``docs``, and each node's root and first document: that with the smallest id, null last."""
     measured, counts = measure_documents(docs, shingle)
     filled = measured.where("n > 0")
-    firsts = filled.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
+    firsts = filled.groupBy("node").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first"))
 
     prefixed = docs.select("text").mapInArrow(_prefixes(counts, shingle, percent), "node long, n long, need int, tokens array<long>").where("n > 0")
     once = prefixed.groupBy("node").agg(F.first(F.struct("n", "need", "tokens")).alias("x")).select("node", "x.*")
@@ -216,8 +213,16 @@ def join_similar(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT
     linked = dealt.groupBy("root", "low", "high").applyInArrow(_links(percent), "a long, b long")
 
     root = components(linked)
-    per_node = firsts.join(root.withColumnRenamed("node", "of_node"), F.col("node") == F.col("of_node"), "left").select("node", F.coalesce("root", "node").alias("root"), "first.doc_id")
-    return _with_component(measured, per_node)
+    return measured, firsts.join(root.withColumnRenamed("node", "of_node"), F.col("node") == F.col("of_node"), "left").select("node", F.coalesce("root", "node").alias("root"), "first")
+
+
+def join_similar(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+    """Links the rows of ``docs`` (doc_id, text) at ``percent`` Jaccard similarity of their ``shingle``-word sets.
+
+    Returns doc_id, text_hash, n_shingles and component_id, the smallest doc_id reachable by links.
+    """
+    measured, per_node = _link(docs, shingle, percent)
+    return _with_component(measured, per_node.select("node", "root", "first.doc_id"))
 
 
 def _with_component(measured: DataFrame, per_node: DataFrame) -> DataFrame:

@@ -55,6 +55,12 @@ def test_similar_documents_share_a_component(docs, empty):
     assert near_duplicates.join_similar(empty).count() == 0
 
 
+def test_a_copy_without_id_leaves_the_others_linked(spark):
+    rows = [(None, " ".join(BASE)), (7, " ".join(BASE)), (5, " ".join(BASE)), (None, "no copy of this")]
+    found = near_duplicates.join_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.component_id) for r in found) == Counter([(None, 5), (7, 5), (5, 5), (None, None)])
+
+
 def test_long_lists_and_blocks_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "LONG_LIST", 3)
     monkeypatch.setattr(near_duplicates, "BLOCK", 4)
