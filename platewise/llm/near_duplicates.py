@@ -249,10 +249,19 @@ def set_bytes(shingle: int):
 def keep_first(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of similar ones, that with the smallest id; columns unchanged.
 
-    Rows that repeat both id and text are one document.
+    Rows that repeat both id and text are one document, of which one row stays; null ids count as equal here.
     """
-    dropped = join_similar(docs, shingle, percent).where("doc_id <> component_id").select(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_hash"))
-    return docs.join(dropped, (F.col("doc_id") == F.col("of_doc")) & (F.xxhash64("text") == F.col("of_hash")), "left_anti")
+    measured, per_node = _link(docs, shingle, percent)
+    firsts = per_node.groupBy("root").agg(F.min("first").alias("first")).select("first.doc_id", "first.text_hash")
+    firsts = firsts.unionByName(measured.where("n = 0").select("doc_id", "text_hash").distinct()).toDF("first_doc", "first_hash")
+    keys = measured.groupBy(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_hash")).agg(F.count("*").alias("copies"))
+    marked = keys.join(firsts, F.col("of_doc").eqNullSafe(F.col("first_doc")) & (F.col("of_hash") == F.col("first_hash")), "left")
+    listed = materialize(marked.where("first_hash is null or copies > 1").select("of_doc", "of_hash", F.col("first_hash").isNotNull().alias("stays")), "repeated")
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("of_doc")) & (F.xxhash64("text") == F.col("of_hash"))
+    kept, repeated = docs.join(listed, same, "left_anti"), listed.where("stays").drop("stays")
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(docs.join(repeated, same).dropDuplicates(["of_doc", "of_hash"]).drop("of_doc", "of_hash"))
 
 
 def link_documents(spark: SparkSession, data_dir: str) -> DataFrame:

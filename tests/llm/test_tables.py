@@ -61,6 +61,12 @@ def test_a_copy_without_id_leaves_the_others_linked(spark):
     assert Counter((r.doc_id, r.component_id) for r in found) == Counter([(None, 5), (7, 5), (5, 5), (None, None)])
 
 
+def test_one_row_of_each_group_stays(spark):
+    rows = [(1, " ".join(BASE)), (2, " ".join(BASE)), (None, " ".join(BASE)), (3, "alone"), (4, ""), (None, "no id"), (1, "another text")]
+    kept = near_duplicates.keep_first(spark.createDataFrame(rows * 2, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([rows[0], *rows[3:]])
+
+
 def test_long_lists_and_blocks_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "LONG_LIST", 3)
     monkeypatch.setattr(near_duplicates, "BLOCK", 4)
