@@ -45,6 +45,11 @@ def _kept(path: str) -> tuple:
     return store[path]
 
 
+def loaded_tokenizer(path: str):
+    """The tokenizer of ``path``, loaded once in a worker."""
+    return _kept(path)[0]
+
+
 def _ids_of(path: str, words: list[str], counts: np.ndarray) -> list[bytes]:
     """Ids of distinct words. Those that occur more than once are kept for later batches, as far as there is room."""
     tokenizer, known = _kept(path)
