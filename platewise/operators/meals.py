@@ -29,6 +29,9 @@ REJECT_NEGATIVE = "negative"
 REJECT_HIGH = "high"
 REQUIRED_FOR_CLEAN = ["food_id", "quantity", *NUTRIENTS]
 
+# Columns that typed lines keep as they are, where a table has them.
+CARRIED = ["source_file", "landed_at", "verdict"]
+
 
 def type_raw_lines(raw: DataFrame) -> DataFrame:
     """Declared types for landed lines: real dates and valid times, else NULL."""
@@ -39,7 +42,7 @@ def type_raw_lines(raw: DataFrame) -> DataFrame:
         strict_time("time").alias("time"),
         F.col("food_id").cast("bigint").alias("food_id"),
         F.col("quantity").cast("double").alias("quantity"),
-        *[c for c in ("source_file", "landed_at") if c in raw.columns],
+        *[c for c in CARRIED if c in raw.columns],
     )
 
 

@@ -7,6 +7,7 @@ used by the tests to check the Spark jobs on the same input.
 from __future__ import annotations
 
 from platewise.plans import anomaly_jobs_sql as anomaly
+from platewise.plans import intake_jobs_sql as intake
 from platewise.plans import meal_tables_sql as meals
 from platewise.plans import recommend_jobs_sql as recs
 from platewise.plans import source_jobs_sql as sources
@@ -74,6 +75,11 @@ ORACLES: dict[str, str] = {
     "site_catalog": sources.SITE_CATALOG_SQL,
     "restated_days": meals.RESTATED_DAYS_SQL,
     "food_pairs": meals.FOOD_PAIRS_SQL,
+    "intake_strength": intake.INTAKE_STRENGTH_SQL,
+    "peer_comparison": intake.PEER_COMPARISON_SQL,
+    "intake_levels": intake.INTAKE_LEVELS_SQL,
+    "sorted_diaries": intake.SORTED_DIARIES_SQL,
+    "detection_curve": intake.DETECTION_CURVE_SQL,
     "quantity_ratings": recs.QUANTITY_RATINGS_SQL,
     "frequency_ratings": recs.FREQUENCY_RATINGS_SQL,
     "balance_ratings": recs.BALANCE_RATINGS_SQL,

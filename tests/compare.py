@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["meal_lines", "food_catalog", "food_types", "diners", "meal_payloads", "food_pages", "landing_files"]
+TABLES = ["meal_lines", "food_catalog", "food_types", "diners", "meal_payloads", "food_pages", "landing_files", "reviewed_lines"]
 
 
 def data_root() -> str:
