@@ -196,32 +196,44 @@ def cluster_training(spark: SparkSession, data_dir: str, out_root: str | None =
     return labels.select("user_id", "cluster")
 
 
-#: Bits that hold the month in the number of a diner's month.
-MONTH_BITS = 17
+def monthly_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clustering features of each diner in each calendar month (``period``, as YYYY-MM) with dated lines."""
+    dated = kept_lines(spark, data_dir, numbered=False).where(F.col("date").isNotNull())
+    return materialize(cl.user_features(dated.withColumn("period", F.date_format("date", "yyyy-MM")), ["period"]), "monthly-features")
 
 
 def cluster_history(spark: SparkSession, data_dir: str, model_root: str | None = None) -> DataFrame:
-    """Each diner's cluster month by month under one saved clustering (trained first when none is given).
-
-    A diner's month is treated as a diner of its own, numbered by diner and
-    month, so that features and assignment are those of the training.
-    """
+    """Each diner's cluster month by month under one saved clustering (trained first when none is given)."""
     if model_root is None:
         model_root = fresh_path(spark, "clustering")
         cluster_training(spark, data_dir, model_root)
     scaler, centroids = model_store.load_clusters(spark, model_root)
-    month = (F.year("date") * 12 + F.month("date") - 1).cast("bigint")
-    dated = kept_lines(spark, data_dir, numbered=False).where(F.col("date").isNotNull())
-    monthly = dated.withColumn("user_id", F.shiftleft("user_id", MONTH_BITS).bitwiseOR(month))
-    features = materialize(cl.user_features(monthly), "monthly-features")
-    labels = cl.assign(cl.standardized_vectors(features, scaler), centroids)
-    code = F.col("user_id").bitwiseAND(F.lit((1 << MONTH_BITS) - 1))
-    found = labels.select(
-        F.shiftright("user_id", MONTH_BITS).alias("user_id"),
-        F.format_string("%04d-%02d", F.floor(code / 12), code % 12 + 1).alias("month"), "cluster",
-    )
+    found = cl.assign(cl.standardized_vectors(monthly_features(spark, data_dir), scaler), centroids)
     earlier = F.lag("cluster").over(Window.partitionBy("user_id").orderBy("month"))
-    return found.withColumn("previous_cluster", earlier).withColumn("changed", F.col("cluster") != F.col("previous_cluster"))
+    return found.select("user_id", F.col("period").alias("month"), "cluster").withColumn("previous_cluster", earlier).withColumn(
+        "changed", F.col("cluster") != F.col("previous_cluster")
+    )
+
+
+def monthly_clusters(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Diners clustered anew each month, numbered to follow the month before, with the stability of each cluster.
+
+    Saves every month's scaler and centroids under the matched numbers in ``out_root``, by default a new shared folder.
+    """
+    root = out_root or fresh_path(spark, "monthly-clusters")
+    features = monthly_features(spark, data_dir)
+    scaler = cl.fit_feature_scaler(features, ["period"])
+    model_store.save_table(spark.createDataFrame(scaler, "period string, feature string, mean double, std double"), f"{root}/scaler")
+    vectors = materialize(cl.standardized_vectors(features, scaler), "monthly-vectors")
+    centroids = cl.fit_periods(vectors)
+    labels = materialize(cl.assign(vectors, centroids).select("period", "user_id", "cluster"), "monthly-labels")
+    numbers = cl.match_periods(labels)
+    number = {(p, c): n for p, c, n in numbers.itertuples(index=False)}
+    rows = [(p, number[p, i], v.tolist()) for p, c in centroids.items() for i, v in enumerate(c)]
+    model_store.save_table(spark.createDataFrame(rows, "period string, cluster int, centroid array<double>"), f"{root}/centroids")
+    matched = labels.join(F.broadcast(spark.createDataFrame(numbers, "period string, cluster int, number int")), ["period", "cluster"])
+    matched = materialize(matched.select("period", "user_id", F.col("number").alias("cluster")), "matched-labels")
+    return cl.period_stability(matched).select("user_id", F.col("period").alias("month"), "cluster", "stability")
 
 
 def cluster_profile(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:

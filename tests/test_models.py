@@ -124,6 +124,43 @@ def test_kmeans_fixed_point(spark):
         assert all(own <= np.linalg.norm(row - m) * (1 + 1e-9) for m in means.values())
 
 
+def _labels(vectors):
+    return {r.user_id: r.cluster for r in cl.fit_kmeans(vectors)[0].collect()}
+
+
+def test_kmeans_does_not_depend_on_row_order(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, rng.normal(size=5).tolist()) for i in range(300)]
+    vectors = spark.createDataFrame(rows, "user_id long, vec array<double>")
+    first = _labels(vectors)
+    assert first == _labels(vectors.repartition(7, "vec")) == _labels(spark.createDataFrame(rows[::-1], vectors.schema))
+
+
+@pytest.mark.parametrize("distinct, clusters", [(1, 1), (4, 4), (6, 6), (7, 6)])
+def test_kmeans_fills_as_many_clusters_as_there_are_distinct_vectors(spark, distinct, clusters):
+    rows = [(i, [float(i % distinct if i < 20 else 0), 0.0]) for i in range(400)]  # almost all diners are alike
+    assert len(set(_labels(spark.createDataFrame(rows, "user_id long, vec array<double>")).values())) == clusters
+
+
+def test_kmeans_refills_a_cluster_that_loses_its_diners(spark, monkeypatch):
+    bad = np.array([[0.0], [1.0], [2.0], [500.0], [600.0], [700.0]])  # the last three are nearest to nobody
+    monkeypatch.setattr(cl, "seed_centroids", lambda vectors, k, seed: {cl.WHOLE: bad})
+    assert len(set(_labels(spark.createDataFrame([(i, [float(i)]) for i in range(60)], "user_id long, vec array<double>")).values())) == 6
+
+
+def test_months_keep_their_cluster_numbers_as_far_as_possible(spark):
+    first = {u: u % 6 for u in range(60)}
+    second = {u: (c + 1) % 6 for u, c in first.items()} | {0: 5, 60: 0}  # renumbered; diner 0 moves, 60 is new
+    rows = [("2024-01", u, c) for u, c in first.items()] + [("2024-03", u, c) for u, c in second.items()]
+    labels = spark.createDataFrame(rows, "period string, user_id long, cluster int")
+    number = {(p, c): n for p, c, n in cl.match_periods(labels).itertuples(index=False)}
+    assert [number["2024-03", (c + 1) % 6] for c in range(6)] == list(range(6))
+    matched = spark.createDataFrame([(p, u, number[p, c]) for p, u, c in rows], labels.schema)
+    stability = {(r.period, r.cluster): r.stability for r in cl.period_stability(matched).collect()}
+    assert stability["2024-01", 3] is None
+    assert stability["2024-03", 0] == 9 / 10 and stability["2024-03", 4] == 10 / 11 and stability["2024-03", 5] == 10 / 11
+
+
 def test_iforest_finds_planted_outliers(spark):
     rng = np.random.default_rng(5)
     cloud = rng.normal(size=(2000, 3))
