@@ -72,3 +72,18 @@ r AS (SELECT *, hits / nullif(bad, 0) AS recall, (flagged - hits) / nullif(lines
 a AS (SELECT *, (alarm - coalesce(lag(alarm) OVER w, 0)) * (recall + coalesce(lag(recall) OVER w, 0)) / 2 AS strip FROM r WINDOW w AS (ORDER BY t))
 SELECT t AS threshold, CAST(flagged AS BIGINT) AS flagged, CAST(hits AS BIGINT) AS true_flagged, hits / flagged AS precision, recall,
   2 * hits / (flagged + bad) AS f1, alarm AS false_alarm_rate, sum(strip) OVER (ORDER BY t) AS roc_area FROM a"""
+
+
+DINER_DAY_VERSIONS_SQL = PRELUDE + """,
+arr AS (
+  SELECT strftime(t.landed_at, '%Y-%m') AS month, t.date, t.user_id, c.calories * t.quantity AS x FROM typed t JOIN cat c ON t.food_id = c.food_id
+  WHERE t.date IS NOT NULL AND quantity <= 100 AND calories BETWEEN 0 AND 5000 AND lipids IS NOT NULL AND carbs IS NOT NULL AND protein IS NOT NULL
+),
+firsts AS (SELECT date, user_id, min(month) AS month FROM arr GROUP BY date, user_id),
+per AS (
+  SELECT a.month, count(DISTINCT a.user_id) AS diners_written, count(DISTINCT CASE WHEN f.month = a.month THEN (a.date, a.user_id) END) AS days_added,
+    count(DISTINCT CASE WHEN f.month < a.month THEN (a.date, a.user_id) END) AS days_changed, sum(x) AS x
+  FROM arr a JOIN firsts f ON a.date = f.date AND a.user_id = f.user_id GROUP BY a.month
+)
+SELECT month, diners_written, days_added, days_changed, CAST(sum(days_added) OVER w AS BIGINT) AS days, sum(x) OVER w AS total_calories
+FROM per WINDOW w AS (ORDER BY month)"""

@@ -78,6 +78,7 @@ ORACLES: dict[str, str] = {
     "intake_strength": intake.INTAKE_STRENGTH_SQL,
     "peer_comparison": intake.PEER_COMPARISON_SQL,
     "intake_levels": intake.INTAKE_LEVELS_SQL,
+    "diner_day_versions": intake.DINER_DAY_VERSIONS_SQL,
     "sorted_diaries": intake.SORTED_DIARIES_SQL,
     "detection_curve": intake.DETECTION_CURVE_SQL,
     "quantity_ratings": recs.QUANTITY_RATINGS_SQL,
