@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from platewise.functions.columns import safe_ratio
 from platewise.functions.workers import ship_by_value
 from platewise.operators import similarity as sim
+from platewise.operators.nearest import nearest_by_cosine
 from platewise.operators.ratings import top_k
 from platewise.session import materialize
 
@@ -50,7 +51,7 @@ def user_cf(ratings: DataFrame, k: int = TOP_K) -> DataFrame:
     score(i) = sum over neighbours of sim * rating (0 when unrated) / neighbour count.
     """
     items = item_list(ratings)
-    neighbours = materialize(sim.top_neighbours(user_vectors(ratings, items), "user_id", k), "neighbours")
+    neighbours = materialize(nearest_by_cosine(user_vectors(ratings, items), "user_id", k), "neighbours")
     sizes = neighbours.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_neigh"))
     votes = neighbours.join(
         ratings.select(F.col("user_id").alias("neighbour"), "item", "rating"), "neighbour"

@@ -128,47 +128,6 @@ def cosine_pairs(vectors: DataFrame, id_col: str, out_a: str, out_b: str, positi
     return out.withColumn("similarity", F.when(~F.isnan("similarity"), F.col("similarity")))
 
 
-def top_neighbours(vectors: DataFrame, id_col: str, k: int) -> DataFrame:
-    """(id, neighbour, similarity): the k most similar other rows, ties to the smaller id.
-
-    Zero similarities count like any other value, so every row gets
-    min(k, n - 1) neighbours. Exact: each block pair keeps its k best per row,
-    and the k best overall are among those.
-    """
-    schema = f"{id_col} long, neighbour long, similarity double"
-
-    def best(ids_a, ids_b, sims, exclude_self):
-        rows_a, rows_b, vals = [], [], []
-        if sims.size == 0:
-            return rows_a, rows_b, vals
-        s = np.round(sims, RANK_DECIMALS)
-        if exclude_self:
-            s[ids_a[:, None] == ids_b[None, :]] = -np.inf
-        keys_id = np.broadcast_to(ids_b[None, :], s.shape)
-        order = np.lexsort((keys_id, -s), axis=-1)[:, :k]
-        for r in range(len(ids_a)):
-            for c in order[r]:
-                if np.isfinite(s[r, c]):
-                    rows_a.append(ids_a[r]); rows_b.append(ids_b[c]); vals.append(sims[r, c])
-        return rows_a, rows_b, vals
-
-    def kernel(a: pd.DataFrame, b: pd.DataFrame, same: bool) -> pd.DataFrame:
-        ua, _ = _unit(_matrix(a))
-        ub, _ = _unit(_matrix(b))
-        ida, idb = a[id_col].to_numpy(np.int64), b[id_col].to_numpy(np.int64)
-        sims = ua @ ub.T if len(a) and len(b) else np.zeros((len(a), len(b)))
-        ra, rb, v = best(ida, idb, sims, same)
-        if not same:
-            ra2, rb2, v2 = best(idb, ida, sims.T, False)
-            ra, rb, v = ra + ra2, rb + rb2, v + v2
-        return pd.DataFrame({id_col: np.array(ra, dtype=np.int64), "neighbour": np.array(rb, dtype=np.int64),
-                             "similarity": np.array(v, dtype=float)})
-
-    cands = block_apply(vectors.select(id_col, "vec"), id_col, kernel, schema)
-    from platewise.operators.ratings import top_k
-    return top_k(cands, [id_col], [F.round("similarity", RANK_DECIMALS).desc(), F.col("neighbour").asc()], k).drop("rank")
-
-
 def _zero_small(m: np.ndarray) -> np.ndarray:
     """Centred values within CENTER_EPS of zero are zero (rounding noise of the mean)."""
     return np.where(np.abs(m) < CENTER_EPS, 0.0, m)

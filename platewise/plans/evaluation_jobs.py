@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from platewise.operators import ratings as rt
 from platewise.operators import recommend as rec
 from platewise.operators import similarity as sim
+from platewise.operators.nearest import nearest_by_cosine
 from platewise.plans import recommend_jobs as rj
 from platewise.session import materialize, shared_path
 from platewise.sources import tables
@@ -192,7 +193,7 @@ def cf_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     for fold in range(FOLDS):
         train = ratings.where(F.col("fold") != fold).drop("fold")
         held = ratings.where(F.col("fold") == fold).select("user_id", "item", F.col("rating").alias("truth"))
-        neigh = sim.top_neighbours(rec.user_vectors(train, items), "user_id", max(GRID_K))
+        neigh = nearest_by_cosine(rec.user_vectors(train, items), "user_id", max(GRID_K))
         neigh = neigh.withColumn("rank", F.row_number().over(Window.partitionBy("user_id").orderBy(
             F.round("similarity", sim.RANK_DECIMALS).desc(), "neighbour")))
         chosen = neigh.select("*", grid_kf.alias("g")).select("*", "g.k", "g.floor").drop("g").where(

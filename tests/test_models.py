@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.stats import exact_quantiles
 from platewise.operators import clustering as cl
+from platewise.operators.nearest import nearest_by_cosine
 from platewise.operators import iforest
 from platewise.operators import ratings as rt
 from platewise.operators import similarity as sim
@@ -56,7 +57,7 @@ def test_cosine_pairs_many_blocks(spark, small_matrix):
 
 
 def test_top_neighbours_brute_force(spark, small_matrix):
-    got = sim.top_neighbours(_vectors(spark, small_matrix), "id", 5).collect()
+    got = nearest_by_cosine(_vectors(spark, small_matrix), "id", 5).collect()
     by = {}
     for r in got:
         by.setdefault(r.id, []).append((r.neighbour, r.similarity))
