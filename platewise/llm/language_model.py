@@ -6,8 +6,8 @@ The most frequent words are classes of their own, all others are classed by
 their ending. The state is carried from window to window, so a document of any
 length is learned from and scored as one sequence.
 
-The network learns from every training text. In each round all partitions start
-from the same parameters and learn from their own texts; the mean of what they
+The network learns from every training text once. In each round all partitions start
+from the same parameters and learn from their share of the round's texts; the mean of what they
 reach, weighted by tokens, starts the next round.
 
 Texts are encoded once, in blocks with vocabularies of their own. Counts meet by
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.workers import ship_by_value
 from platewise.llm.gru import Adam, Params, backward, forward, new_layer, softmax
-from platewise.llm.words import mix, split_words, utf8_bytes, word_hashes
+from platewise.llm.words import bound_arrow_batches, mix, split_words, utf8_bytes, word_hashes
 from platewise.session import materialize
 
 #: Classes: the end of a text, the most frequent words, and endings.
@@ -40,10 +40,8 @@ CLASSES = 1 + FREQUENT + ENDINGS
 HIDDEN = 24
 SMOOTHING = 0.1
 WINDOW, TOGETHER = 48, 256
-#: Rounds of training, and texts that are learned from side by side.
+#: Rounds of training, each on its share of the texts, and texts that are learned from side by side.
 ROUNDS, LEARNED_TOGETHER = 3, 64
-#: A corpus of fewer tokens is read several times, at most once a round; every other one is read once.
-FEW_TOKENS = 3_000_000
 
 
 @dataclass
@@ -151,7 +149,7 @@ def _tables(model: LanguageModel) -> list[np.ndarray]:
     return [*model.layer.values(), *model.output.values()]
 
 
-def _train_part(model: LanguageModel, frequent: list[int], turn: int, passes: int):
+def _train_part(model: LanguageModel, frequent: list[int], turn: int):
     """Rows of word, ending, held_out, sizes and codes in; the tokens learned from and the parameters reached out."""
 
     def train_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +169,7 @@ def _train_part(model: LanguageModel, frequent: list[int], turn: int, passes: in
                 texts = np.flatnonzero(~value("held_out"))
                 texts = texts[np.argsort(sizes[texts], kind="stable")]
                 groups = [texts[i : i + LEARNED_TOGETHER] for i in range(0, len(texts), LEARNED_TOGETHER)]
-                groups = [g for i, g in enumerate(groups) if (i + turn) % ROUNDS < passes]
+                groups = [g for i, g in enumerate(groups) if (i + turn) % ROUNDS == 0]
                 for i in np.random.default_rng(turn).permutation(len(groups)):
                     chosen = np.sort(groups[i])
                     taken = np.concatenate([classes[starts[t] : starts[t + 1]] for t in chosen])
@@ -187,9 +185,8 @@ def _train_part(model: LanguageModel, frequent: list[int], turn: int, passes: in
 def train(blocks: DataFrame, corpus: Corpus) -> LanguageModel:
     """A network that has learned from every text of ``blocks`` that is not held out, from its first word to its end."""
     model = new_model(corpus)
-    passes = min(ROUNDS, max(1, FEW_TOKENS // max(corpus.tokens, 1)))
     for turn in range(ROUNDS):
-        parts = blocks.select("word", "ending", "held_out", "sizes", "codes").mapInArrow(_train_part(model, corpus.frequent, turn, passes), "seen long, reached binary")
+        parts = blocks.select("word", "ending", "held_out", "sizes", "codes").mapInArrow(_train_part(model, corpus.frequent, turn), "seen long, reached binary")
         total, mean = 0, 0.0
         for r in parts.collect():
             total += r["seen"]
@@ -257,6 +254,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score (by word counts alone) and score, both log10.
     """
+    bound_arrow_batches(docs.sparkSession)  # each batch becomes a block
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "held_out")
     blocks = materialize(docs.mapInArrow(_encode, BLOCK), "encoded")
     corpus, totals = count_corpus(blocks)

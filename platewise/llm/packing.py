@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.workers import ship_by_value
 from platewise.llm.token_ids import ENCODED_BYTES, encode, tokenizer_file
-from platewise.llm.words import small_batches
+from platewise.llm.words import give_back_memory, small_batches
 
 #: Pieces that wait in a task for a place; a choice looks at all of them.
 WAITING = 1024
@@ -167,7 +167,8 @@ def pack_texts(docs: DataFrame, tokenizer: str, end_id: int = 0, limits: Limits
             yield done()
         packer.pack()
         yield done()
-        pa.default_memory_pool().release_unused()  # the worker lives on
+        held.clear()
+        give_back_memory()  # the worker lives on
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(pack, PIECES)
 

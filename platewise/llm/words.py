@@ -5,6 +5,7 @@ A word is a run of characters other than space and the ASCII controls 9 to 13.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -12,9 +13,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from platewise.functions.workers import ship_by_value
 
+#: Bytes in a batch between Spark and Python; a longer row is a batch of its own.
+ARROW_BYTES = 16 << 20
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -49,17 +53,30 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return bounds - bounds[0], data
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Has Spark hand rows to Python in batches of ARROW_BYTES, where it would otherwise fill 10,000 rows of any length."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BYTES))
+
+
+def give_back_memory() -> None:
+    """Returns free memory of Arrow and of the C library, where it can, to the system."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of glibc
+    if trim:
+        trim(0)
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes of text, which bounds the arrays made from them.
 
-    What Arrow no longer uses goes back to the system after each, as workers live on between tasks.
+    What is no longer used goes back to the system after each, as workers live on between tasks.
     """
     for batch in batches:
         ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch[column]), 0), dtype=np.int64))
         cuts = np.unique(np.append(np.searchsorted(ends, np.arange(0, ends[-1] if len(ends) else 0, size)), [0, len(ends)]))
         for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
             yield batch.slice(a, b - a)
-            pa.default_memory_pool().release_unused()
+            give_back_memory()
 
 
 def split_words(texts: pa.Array, lower: bool = False) -> Words:
