@@ -33,8 +33,8 @@ COUNTERS, SLICES = 1 << 20, 64
 MOST_NEEDED, COMPARISON = 6, 16
 #: Longer lists are linked through their first member instead of pair by pair.
 LONG_LIST = 128
-#: Nodes compared by one task.
-BLOCK = 1024
+#: Nodes in a block on average, and their shingles; a task compares two blocks.
+BLOCK, BLOCK_SHINGLES = 1024, 1_000_000
 
 
 def _overlap(size: np.ndarray | int, percent: int):
@@ -191,9 +191,10 @@ def measure_documents(docs: DataFrame, shingle: int) -> tuple[DataFrame, np.ndar
 
 def _link(docs: DataFrame, shingle: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """The measured rows of ``docs``, and each node's root and first document: that with the smallest id, null last."""
+    docs = docs.select("doc_id", "text")
     measured, counts = measure_documents(docs, shingle)
     filled = measured.where("n > 0")
-    firsts = filled.groupBy("node").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first"))
+    firsts = filled.groupBy("node").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first"), F.max("n").alias("n"))
 
     prefixed = docs.select("text").mapInArrow(_prefixes(counts, shingle, percent), "node long, n long, need int, tokens array<long>").where("n > 0")
     once = prefixed.groupBy("node").agg(F.first(F.struct("n", "need", "tokens")).alias("x")).select("node", "x.*")
@@ -203,9 +204,11 @@ def _link(docs: DataFrame, shingle: int, percent: int) -> tuple[DataFrame, DataF
     cluster = materialize(components(candidates.select("a", "b")), "clusters")
 
     members = cluster.unionByName(cluster.select(F.col("root").alias("node"), "root").distinct())
-    blocks = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).withColumnRenamed("root", "of_root")
-    placed = members.join(blocks, F.col("root") == F.col("of_root")).withColumn("block", F.pmod(F.hash("node"), F.col("blocks")))
-    wanted = placed.join(firsts.withColumnRenamed("node", "of_node"), F.col("node") == F.col("of_node")).select(F.col("first.doc_id").alias("of_doc"), F.col("first.text_hash").alias("of_hash"), "node", "root", "block", "blocks")
+    named = members.join(firsts.withColumnRenamed("node", "of_node"), F.col("node") == F.col("of_node"))
+    many = F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int")
+    blocks = named.groupBy("root").agg(many.alias("blocks")).withColumnRenamed("root", "of_root")
+    placed = named.join(blocks, F.col("root") == F.col("of_root")).withColumn("block", F.pmod(F.hash("node"), F.col("blocks")))
+    wanted = placed.select(F.col("first.doc_id").alias("of_doc"), F.col("first.text_hash").alias("of_hash"), "node", "root", "block", "blocks")
     found = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.xxhash64("text") == F.col("of_hash"))).select("text", "node", "root", "block", "blocks")
     sets = found.withColumn("hashes", set_bytes(shingle)(F.col("text"))).drop("text").dropDuplicates(["node"])
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
@@ -257,11 +260,12 @@ def keep_first(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFram
     keys = measured.groupBy(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_hash")).agg(F.count("*").alias("copies"))
     marked = keys.join(firsts, F.col("of_doc").eqNullSafe(F.col("first_doc")) & (F.col("of_hash") == F.col("first_hash")), "left")
     listed = materialize(marked.where("first_hash is null or copies > 1").select("of_doc", "of_hash", F.col("first_hash").isNotNull().alias("stays")), "repeated")
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("of_doc")) & (F.xxhash64("text") == F.col("of_hash"))
-    kept, repeated = docs.join(listed, same, "left_anti"), listed.where("stays").drop("stays")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("doc"), F.xxhash64("text").alias("hash"))
+    same = F.col("doc").eqNullSafe(F.col("of_doc")) & (F.col("hash") == F.col("of_hash"))
+    kept, repeated = rows.join(listed, same, "left_anti").select("row.*"), listed.where("stays").drop("stays")
     if repeated.isEmpty():
         return kept
-    return kept.unionByName(docs.join(repeated, same).dropDuplicates(["of_doc", "of_hash"]).drop("of_doc", "of_hash"))
+    return kept.unionByName(rows.join(repeated, same).dropDuplicates(["of_doc", "of_hash"]).select("row.*"))
 
 
 def link_documents(spark: SparkSession, data_dir: str) -> DataFrame:

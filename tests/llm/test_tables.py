@@ -67,6 +67,13 @@ def test_one_row_of_each_group_stays(spark):
     assert Counter(map(tuple, kept)) == Counter([rows[0], *rows[3:]])
 
 
+def test_extra_columns_of_any_name_stay(spark):
+    names = ["node", "root", "block", "blocks", "of_doc", "of_hash", "row", "doc", "hash", "first_hash", "stays", "copies"]
+    rows = [(i, " ".join(BASE), *names) for i in (3, 2, 2)] + [(4, "alone", *names)]
+    kept = near_duplicates.keep_first(spark.createDataFrame(rows, ["doc_id", "text", *names])).collect()
+    assert sorted(map(tuple, kept)) == [(2, " ".join(BASE), *names), (4, "alone", *names)]
+
+
 def test_long_lists_and_blocks_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "LONG_LIST", 3)
     monkeypatch.setattr(near_duplicates, "BLOCK", 4)
