@@ -98,7 +98,7 @@ def plan_mix(sized: DataFrame) -> list[Share]:
         s.passes = int(s.target // s.size) if s.size else 0
     over = {s.source: s.target - s.passes * s.size for s in shares}
     means = sized.sparkSession.createDataFrame([(s.source, s.mean) for s in shares], "of_source string, mean double")
-    classed = sized.join(means, F.col("source").eqNullSafe(F.col("of_source"))).select("source", "size", "hash", length_class().alias("class"))
+    classed = sized.join(F.broadcast(means), F.col("source").eqNullSafe(F.col("of_source"))).select("source", "size", "hash", length_class().alias("class"))
     sums: dict[tuple, int] = {(r["source"], r["class"]): r["size"] for r in classed.groupBy("source", "class").agg(F.sum("size").alias("size")).collect()}
     for k in range(len(CLASSES)):
         later = {s.source: sum(sums.get((s.source, j), 0) for j in range(k, len(CLASSES))) for s in shares}
@@ -124,10 +124,13 @@ def sized_columns() -> list[Column]:
 
 
 def with_repeats(sized: DataFrame, shares: list[Share]) -> DataFrame:
-    """Adds ``source_size``, ``target`` and ``repeats``, how often the mix takes the row."""
+    """Adds ``source_size``, ``target`` and ``repeats``, how often the mix takes the row.
+
+    The shares, one row for each source, come from the driver and go to every task, so no text is shuffled.
+    """
     spark = sized.sparkSession
     table = spark.createDataFrame([(s.source, s.size, s.mean, s.target, s.passes, s.thresholds) for s in shares], "of_source string, source_size long, mean double, target double, passes int, thresholds array<long>")
-    joined = sized.join(table, F.col("source").eqNullSafe(F.col("of_source")))
+    joined = sized.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("of_source")))
     extra = (F.col("hash") <= F.element_at("thresholds", length_class() + 1)).cast("int")
     return joined.withColumn("repeats", F.col("passes") + extra).drop("of_source", "mean", "passes", "thresholds")
 
