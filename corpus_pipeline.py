@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from platewise.llm import language_id, mixing, near_duplicates, packing, quality_rules
 from platewise.llm.token_ids import tokenizer_file
+from platewise.llm.words import bound_arrow_batches
 from platewise.session import materialize
 
 #: Documents whose language is less certain than this are rejected.
@@ -55,6 +56,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies all stages to the documents of ``sf_dir``."""
+    bound_arrow_batches(spark)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "-"))
