@@ -48,7 +48,7 @@ class PerfectHash:
 
     @staticmethod
     def _position(keys: np.ndarray, level: int, size: int) -> np.ndarray:
-        return (mix(keys.astype(np.uint64) * _STEP + np.uint64(level + 1) * _SEED) % np.uint64(size)).astype(np.int64)
+        return (mix(keys.astype(np.uint64) * _STEP + _SEED * np.array([level + 1], np.uint64)) % np.uint64(size)).astype(np.int64)
 
     @classmethod
     def build(cls, keys: np.ndarray) -> PerfectHash:
@@ -129,7 +129,7 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1)
         name = f"shard-{shard:06d}-{uuid.uuid4().hex[:8]}"
         keys, sizes = [], []
         with store.open_output_stream(f"{base}/{name}.ids") as out:
-            for batch in small_batches(itertools.chain([first], batches), size=ENCODED_BYTES):
+            for batch in small_batches(itertools.chain([first], batches), size=2 * ENCODED_BYTES):
                 starts, ids = encode(tokenizer, batch["text"], end_id)
                 out.write(ids.astype(f"<u{width}").tobytes())
                 keys.append(batch["doc_id"].fill_null(NULL_KEY).to_numpy())
