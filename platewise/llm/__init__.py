@@ -1,5 +1,5 @@
 """Operators for preparing language-model training data on Spark.
 
 Each module holds one operator with a general DataFrame interface and a thin
-``..._query(spark, data_dir)`` job that applies it to a whole table.
+job ``(spark, data_dir)`` that applies it to a whole table.
 """
