@@ -5,7 +5,9 @@ almost as near, so that vectors on a boundary are found from both sides. The
 centroids form a graph in memory: a search walks to the nearest one and spreads
 from there to all within a ratio of its distance. A query reads those lists, and
 further ones in order of distance until they hold several times the neighbours
-asked for.
+asked for. The ratio for reading is measured: it is the one at which sampled
+vectors meet nearly all of their true neighbours, so it is wide where many
+directions matter and narrow where vectors form clusters.
 Lists above ``PART`` vectors are read in parts by several tasks.
 
 Vectors that are null, zero, of another length than most, or hold a null or
@@ -32,8 +34,12 @@ LIST_SIZE = 256
 #: Bounds of what the driver fits: centroids, and the vectors they are fitted on. Every vector is indexed.
 MAX_CENTROIDS, SAMPLE = 2048, 16_384
 LINKS = 16
-#: A vector is listed at centroids up to this multiple of the nearest one's distance, a query reads those up to the other.
+#: A vector is listed at centroids up to this multiple of the nearest one's distance, a query reads those up to the other at least.
 LISTED, READ = 1.04, 1.25
+#: Share of true neighbours that the ratio for reading must reach, and sampled vectors that it is measured on.
+RECALL, MEASURED = 0.98, 512
+#: Queries whose lists are looked up at a time.
+LOOKED_UP = 512
 PART = 2048
 #: Ids that a query meets at least, for each neighbour asked for.
 CANDIDATES = 8
@@ -45,6 +51,7 @@ ROUNDS, SMALL, LARGE = 10, 0.3, 1.5
 class Centroids:
     points: np.ndarray
     links: np.ndarray
+    read: float = READ
 
     def _distance(self, vectors: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         return np.sqrt(((vectors - self.points[nodes]) ** 2).sum(-1))
@@ -101,7 +108,31 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
 
 
-def fit(vectors: DataFrame, total: int) -> Centroids:
+def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Euclidean distances of all rows of ``a`` to all rows of ``b``."""
+    return np.sqrt(np.maximum((a**2).sum(1)[:, None] - 2 * a @ b.T + (b**2).sum(1), 0))
+
+
+def reading_ratio(data: np.ndarray, points: np.ndarray, k: int) -> float:
+    """The ratio at which rows of ``data`` read a list with each of their ``k`` nearest other rows, for RECALL of these."""
+    rows = np.unique(np.linspace(0, len(data) - 1, MEASURED).astype(int))
+    k = min(k, len(data) - 1)
+    if k < 1:
+        return READ
+    needed = []
+    for some in np.array_split(rows, len(rows) // 64 + 1):
+        apart = distances(data[some], data)
+        apart[np.arange(len(some)), some] = np.inf
+        near = np.argpartition(apart, k - 1, 1)[:, :k]
+        from_query = distances(data[some], points)
+        from_near = distances(data[near.ravel()], points).reshape(len(some), k, -1)
+        holds = from_near <= LISTED * from_near.min(2, keepdims=True)
+        nearest_list = np.where(holds, from_query[:, None], np.inf).min(2)
+        needed.append(nearest_list / np.maximum(from_query.min(1), 1e-9)[:, None])
+    return max(READ, float(np.quantile(np.concatenate(needed), RECALL)))
+
+
+def fit(vectors: DataFrame, total: int, k: int) -> Centroids:
     """Centroids of clusters of like size, by k-means on a bounded hashed sample, each linked with its nearest ones and back."""
     share = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, SAMPLE / total))
     taken = vectors.where(share).limit(2 * SAMPLE).toArrow().sort_by("vec_id")
@@ -132,7 +163,8 @@ def fit(vectors: DataFrame, total: int) -> Centroids:
                 if used[a] < links.shape[1]:
                     links[a, used[a]] = b
                     used[a] += 1
-    return Centroids(points, links)
+    # a sample is sparser than the table: fewer of its rows lie as near as the table's k nearest
+    return Centroids(points, links, reading_ratio(data, points, math.ceil(k * min(1.0, len(data) / total))))
 
 
 def listed(vectors: DataFrame, centroids: Centroids, ratio: float, held: np.ndarray | None = None, least: int = 0) -> DataFrame:
@@ -141,9 +173,15 @@ def listed(vectors: DataFrame, centroids: Centroids, ratio: float, held: np.ndar
     @F.arrow_udf("array<int>")
     def found(embedding: pa.Array) -> pa.Array:
         data = matrix(embedding)
-        row, node = centroids.near(data, ratio)
-        if held is not None:
-            row, node = centroids.widen(data, row, node, held, least)
+        if held is None:
+            row, node = centroids.near(data, ratio)
+        else:
+            pairs = []
+            for a in range(0, len(data), LOOKED_UP):
+                some = data[a : a + LOOKED_UP]
+                row, node = centroids.widen(some, *centroids.near(some, ratio), held, least)
+                pairs.append((row + a, node))
+            row, node = (np.concatenate(x) for x in zip(*pairs)) if pairs else (np.zeros(0, int), np.zeros(0, int))
         order = np.lexsort((node, row))
         starts = np.searchsorted(row[order], np.arange(len(embedding) + 1))
         return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(node[order], pa.int32()))
@@ -182,12 +220,12 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     total = vectors.count()
     if not total:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    centroids = fit(vectors, total)
+    centroids = fit(vectors, total, k)
     postings = materialize(listed(vectors, centroids, LISTED), "postings").select("vec_id", "embedding", F.explode("lists").alias("list"))
     held = np.zeros(len(centroids.points), np.int64)
     for r in postings.groupBy("vec_id").agg(F.min("list").alias("list")).groupBy("list").agg(F.count("*").alias("n")).collect():
         held[r["list"]] = r["n"]  # each id counts in one list only
-    queries = listed(vectors.where(is_query), centroids, READ, held, CANDIDATES * k + 1).withColumn("list", F.explode("lists"))
+    queries = listed(vectors.where(is_query), centroids, centroids.read, held, CANDIDATES * k + 1).withColumn("list", F.explode("lists"))
     parts = postings.groupBy("list").agg(F.ceil(F.count("*") / PART).cast("long").alias("parts"))
     postings = postings.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")))
     queries = queries.join(parts, "list").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -115,6 +116,23 @@ def test_lone_vectors_find_as_many_neighbours(spark, monkeypatch):
     assert found == {i: 10 for i in range(0, 400, 5)}
 
 
+@pytest.mark.parametrize("kind", ["spread", "clustered", "few directions"])
+def test_neighbours_across_many_lists(spark, monkeypatch, kind):
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 50)
+    rng = np.random.default_rng(4)
+    data = rng.standard_normal((6000, 32))
+    if kind == "clustered":
+        data = 0.3 * data + rng.standard_normal((60, 32))[rng.integers(0, 60, 6000)]
+    elif kind == "few directions":
+        data[:, 8:] *= 0.1
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(6000), "embedding": data.tolist()}))
+    found = neighbours.search(table, F.col("vec_id") % 50 == 0).toPandas().groupby("query_id")["vec_id"].agg(set)
+    hits = 0
+    for q in range(0, 6000, 50):
+        hits += len(found[q] & set(np.argsort(((data - data[q]) ** 2).sum(1), kind="stable")[1:11].tolist()))
+    assert hits >= 0.95 * 1200
+
+
 def test_repeated_ids_take_no_neighbour_away(spark):
     data = np.random.default_rng(2).standard_normal((200, 8)).astype(np.float32)
     data[1] = data[0]
