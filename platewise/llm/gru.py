@@ -22,37 +22,59 @@ def new_layer(rng: np.random.Generator, symbols: int, hidden: int) -> Params:
 
 def forward(layer: Params, symbols: np.ndarray, start: np.ndarray, trace: list | None = None) -> np.ndarray:
     """States after each step, shaped (steps, sequences, hidden). ``trace`` receives what ``backward`` needs."""
-    h, size = start, start.shape[1]
-    out = np.empty((len(symbols), *start.shape), np.float32)
+    size = start.shape[1]
+    # a gate is (1 + tanh(x / 2)) / 2; halving the weights once spares halving every sum
+    half = np.repeat(np.array([0.5, 1], np.float32), [2 * size, size])
+    inputs, weights = layer["inputs"] * half, layer["state"] * half
+    states = np.empty((len(symbols) + 1, *start.shape), np.float32)
+    states[0] = start
+    kept = len(symbols) if trace is not None else 1
+    all_gates, all_new, all_pulls = (np.empty((kept, len(start), n * size), np.float32) for n in (2, 1, 1))
+    pulls = np.empty((len(start), 3 * size), np.float32)
     for t, now in enumerate(symbols):
-        a, g = layer["inputs"][now], h @ layer["state"]
-        gates = np.tanh((a[:, : 2 * size] + g[:, : 2 * size]) * np.float32(0.5)) * np.float32(0.5) + np.float32(0.5)
-        keep, reset = gates[:, :size], gates[:, size:]
-        new = np.tanh(a[:, 2 * size :] + reset * g[:, 2 * size :])
+        gates, new, h = all_gates[t % kept], all_new[t % kept], states[t]
+        a = inputs.take(now, 0)
+        np.matmul(h, weights, out=pulls)
+        np.add(a[:, : 2 * size], pulls[:, : 2 * size], out=gates)
+        np.tanh(gates, out=gates)
+        gates += 1
+        gates *= 0.5
+        np.multiply(gates[:, size:], pulls[:, 2 * size :], out=new)
+        new += a[:, 2 * size :]
+        np.tanh(new, out=new)
+        ahead = np.subtract(h, new, out=states[t + 1])
+        ahead *= gates[:, :size]
+        ahead += new
         if trace is not None:
-            trace.append((h, keep, reset, new, g[:, 2 * size :]))
-        h = new + keep * (h - new)
-        out[t] = h
-    return out
+            all_pulls[t] = pulls[:, 2 * size :]
+    if trace is not None:
+        trace += [states[:-1], all_gates[..., :size].copy(), all_gates[..., size:].copy(), all_new, all_pulls]
+    return states[1:]
 
 
 def backward(layer: Params, symbols: np.ndarray, trace: list, d_states: np.ndarray) -> Params:
     """Gradients of ``layer`` for the gradients of its states; nothing flows past the first step."""
-    grads = {k: np.zeros_like(v) for k, v in layer.items()}
-    flowing, all_gates = np.zeros_like(d_states[0]), []
+    before, keep, reset, new, pulls = trace
+    size = new.shape[2]
+    # what each step's gradient is multiplied by depends on the forward pass alone
+    rest = 1 - keep
+    to_new = rest * (1 - new * new)
+    factors = np.concatenate([(before - new) * keep * rest, to_new * pulls * reset * (1 - reset), to_new * reset], 2)
+    factors = factors.reshape(*new.shape[:2], 3, size)
+    back = np.ascontiguousarray(layer["state"].T)
+    total, inner = np.empty_like(new), np.empty_like(factors)
+    flowing = np.zeros_like(new[0])
     for t in range(len(symbols) - 1, -1, -1):
-        h, keep, reset, new, g_new = trace[t]
-        d = d_states[t] + flowing
-        d_keep = d * (h - new) * keep * (1 - keep)
-        d_new = d * (1 - keep) * (1 - new * new)
-        d_reset = d_new * g_new * reset * (1 - reset)
-        inner = np.concatenate([d_keep, d_reset, d_new * reset], 1)
-        grads["state"] += h.T @ inner
-        flowing = d * keep + inner @ layer["state"].T
-        all_gates.append(np.concatenate([d_keep, d_reset, d_new], 1))
-    order = np.argsort(symbols[::-1].ravel(), kind="stable")
-    met, firsts = np.unique(symbols[::-1].ravel()[order], return_index=True)
-    grads["inputs"][met] = np.add.reduceat(np.concatenate(all_gates)[order], firsts)
+        d = np.add(d_states[t], flowing, out=total[t])
+        np.multiply(factors[t], d[:, None], out=inner[t])
+        np.matmul(inner[t].reshape(len(d), -1), back, out=flowing)
+        flowing += d * keep[t]
+    inner = inner.reshape(-1, 3 * size)
+    grads = {"inputs": np.zeros_like(layer["inputs"]), "state": before.reshape(-1, size).T @ inner}
+    inner[:, 2 * size :] = (total * to_new).reshape(-1, size)
+    order = np.argsort(symbols.ravel(), kind="stable")
+    met, firsts = np.unique(symbols.ravel()[order], return_index=True)
+    grads["inputs"][met] = np.add.reduceat(inner[order], firsts)
     return grads
 
 

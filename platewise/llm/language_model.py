@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.workers import ship_by_value
-from platewise.llm.gru import Adam, Params, backward, forward, new_layer, softmax
+from platewise.llm.gru import Adam, Params, backward, forward, new_layer
 from platewise.llm.words import bound_arrow_batches, mix, split_words, utf8_bytes, word_hashes
 from platewise.session import materialize
 
@@ -118,6 +118,16 @@ def new_model(corpus: Corpus, seed: int = 3) -> LanguageModel:
     return LanguageModel(layer, {"w": np.zeros((HIDDEN, CLASSES), np.float32), "b": np.log(seen + 1).astype(np.float32)})
 
 
+def _raised(model: LanguageModel, flat: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Class scores as powers of e below each row's highest score, their sums, and the highest scores."""
+    scores = flat @ model.output["w"]
+    scores += model.output["b"]
+    top = scores.max(1)
+    scores -= top[:, None]
+    np.exp(scores, out=scores)
+    return scores, scores @ np.ones(CLASSES, np.float32), top
+
+
 def learn(model: LanguageModel, adam: Adam, classes: np.ndarray, starts: np.ndarray, rate_share: float) -> None:
     """Truncated backpropagation through time over whole sequences side by side; the state goes from window to window."""
     order = np.argsort(-np.diff(starts), kind="stable")
@@ -137,9 +147,10 @@ def _learn(model: LanguageModel, adam: Adam, before: np.ndarray, target: np.ndar
     trace: list = []
     states = forward(model.layer, before, state, trace)
     flat = states.reshape(-1, HIDDEN)
-    error = softmax(flat @ model.output["w"] + model.output["b"])
-    error[np.arange(len(error)), target.ravel()] -= 1
-    error *= inside.reshape(-1, 1) / np.float32(WINDOW * LEARNED_TOGETHER)
+    weight = inside.ravel() / np.float32(WINDOW * LEARNED_TOGETHER)
+    error, total, _ = _raised(model, flat)
+    error *= (weight / total)[:, None]
+    error[np.arange(len(error)), target.ravel()] -= weight
     output = {"w": flat.T @ error, "b": error.sum(0)}
     adam.update([backward(model.layer, before, trace, (error @ model.output["w"].T).reshape(states.shape)), output], rate_share)
     return states[-1]
@@ -201,7 +212,7 @@ def train(blocks: DataFrame, corpus: Corpus) -> LanguageModel:
 def class_scores(model: LanguageModel, classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Log probability of each document's class sequence; documents of like length run side by side."""
     sizes, out = np.diff(starts), np.zeros(len(starts) - 1)
-    order = np.argsort(-sizes, kind="stable")
+    order, targets = np.argsort(-sizes, kind="stable"), np.ascontiguousarray(model.output["w"].T)
     for group in np.split(order, range(TOGETHER, len(order), TOGETHER)):
         state, last = np.zeros((len(group), HIDDEN), np.float32), np.full(len(group), END)
         for a in range(0, int(sizes[group].max(initial=0)), WINDOW):
@@ -211,9 +222,11 @@ def class_scores(model: LanguageModel, classes: np.ndarray, starts: np.ndarray)
             inside = at < sizes[group]
             target = classes[np.where(inside, starts[group] + at, 0)]
             states = forward(model.layer, np.concatenate([last[None], target[:-1]]), state)
-            scores = states.reshape(-1, HIDDEN) @ model.output["w"] + model.output["b"]
-            top = scores.max(1)
-            picked = scores[np.arange(len(scores)), target.ravel()] - top - np.log(np.exp(scores - top[:, None]).sum(1))
+            flat = states.reshape(-1, HIDDEN)
+            _, total, top = _raised(model, flat)
+            # the target's own score anew, as its power may be too small to take a logarithm of
+            own = np.einsum("ij,ij->i", flat, targets.take(target.ravel(), 0)) + model.output["b"][target.ravel()]
+            picked = own - top - np.log(total)
             out[group] += (picked.reshape(target.shape) * inside).sum(0, dtype=np.float64)
             state, last = states[-1], target[-1]
     return out
