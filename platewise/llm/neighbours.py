@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from platewise.functions.workers import ship_by_value
-from platewise.llm.words import as_array
+from platewise.llm.words import as_array, distinct
 from platewise.session import materialize
 
 LIST_SIZE = 256
@@ -54,7 +54,14 @@ class Centroids:
     read: float = READ
 
     def _distance(self, vectors: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        return np.sqrt(((vectors - self.points[nodes]) ** 2).sum(-1))
+        """Distances of pairs, a block at a time that stays in the processor's cache."""
+        out = np.empty(nodes.shape)
+        step = max(1, 4096 * len(nodes) // max(nodes.size, 1))
+        for a in range(0, len(nodes), step):
+            apart = self.points.take(nodes[a : a + step], 0)
+            apart -= vectors[a : a + step]
+            out[a : a + step] = np.einsum("...i,...i->...", apart, apart)
+        return np.sqrt(out, out=out)
 
     def near(self, vectors: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of (vector, centroid) with the centroid within ``ratio`` of the nearest one's distance."""
@@ -70,13 +77,16 @@ class Centroids:
             nearer = d[np.arange(len(k)), k] < best[walking]
             walking, k, around, d = walking[nearer], k[nearer], around[nearer], d[nearer]
             at[walking], best[walking] = around[np.arange(len(k)), k], d[np.arange(len(k)), k]
-        seen = front = rows * size + at
+        front = rows * size + at
+        seen = np.zeros(len(vectors) * size, bool)
+        seen[front] = True
         found = [(front, best.copy())]
         while len(front):
             row, node = front // size, front % size
-            front = np.setdiff1d((row[:, None] * size + self.links[node]).ravel(), seen)
-            seen = np.union1d(seen, front)
-            d = np.concatenate([self._distance(vectors[p // size], p % size) for p in np.split(front, range(100_000, len(front), 100_000))])
+            front = (row[:, None] * size + self.links[node]).ravel()
+            front = distinct(front[~seen[front]])
+            seen[front] = True
+            d = np.concatenate([self._distance(vectors.take(p // size, 0), p % size) for p in np.split(front, range(4096, len(front), 4096))])
             np.minimum.at(best, front // size, d)
             inside = d <= ratio * best[front // size]
             front, d = front[inside], d[inside]
@@ -94,7 +104,7 @@ class Centroids:
             order = ((self.points**2).sum(1) - 2 * vectors[some] @ self.points.T).argsort(1, kind="stable")
             k, at = np.nonzero(held[order].cumsum(1) - held[order] < least)
             pairs.append(some[k] * size + order[k, at])
-        found = np.unique(np.concatenate(pairs))
+        found = distinct(np.concatenate(pairs))
         return found // size, found % size
 
 

@@ -92,6 +92,12 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     return Words(before[bounds - bounds[0]], encoded.indices.to_numpy().astype(np.int64), encoded.dictionary)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; ``np.unique`` hashes numbers such as these slowly."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A 64-bit finalizer: equal inputs stay equal, close inputs spread out."""
     v = values ^ (values >> np.uint64(30))
