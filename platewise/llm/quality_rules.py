@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from platewise.functions.workers import ship_by_value
-from platewise.llm.words import Words, as_array, small_batches, split_words, utf8_bytes
+from platewise.llm.words import Words, as_array, distinct, small_batches, split_words, utf8_bytes
 from platewise.session import materialize
 
 SYMBOLS = "#*$%&|<>"
@@ -90,8 +90,8 @@ def _measure(texts: pa.Array) -> list[np.ndarray]:
     code = flat.dictionary_encode()
     pairs = owner * max(len(code.dictionary), 1) + code.indices.to_numpy()[filled].astype(np.int64)
     n_lines = np.bincount(owner, minlength=len(texts))
-    distinct = np.bincount(np.unique(pairs) // max(len(code.dictionary), 1), minlength=len(texts))
-    return [words.counts, _sums(points & ~blank, starts), _sums(table[raw], starts), n_lines - distinct, repeated_words(words), n_lines, _sums(upper, starts)]
+    n_distinct = np.bincount(distinct(pairs) // max(len(code.dictionary), 1), minlength=len(texts))
+    return [words.counts, _sums(points & ~blank, starts), _sums(table[raw], starts), n_lines - n_distinct, repeated_words(words), n_lines, _sums(upper, starts)]
 
 
 def shares(m: Column) -> dict[str, Column]:
