@@ -171,6 +171,8 @@ def user_profiles(ratings: DataFrame, vectors: DataFrame) -> DataFrame:
 
 # Catalogs up to this many foods are shipped whole to every task when scoring diners.
 MAX_BROADCAST_FOODS = 200_000
+# Scores of diners and foods that a task holds at a time.
+SCORES_AT_ONCE = 1 << 20
 
 
 def content_recommendations(profiles: DataFrame, vectors: DataFrame, eaten: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -194,10 +196,10 @@ def content_recommendations(profiles: DataFrame, vectors: DataFrame, eaten: Data
 
     def score(batches):
         ids_, mat_, norms_ = shared.value
+        some = max(1, SCORES_AT_ONCE // max(len(ids_), 1))
         for pdf in batches:
-            frame = _top_foods(pdf, ids_, mat_, norms_, k)
-            if frame is not None:
-                yield frame
+            for a in range(0, len(pdf), some):
+                yield _top_foods(pdf.iloc[a : a + some], ids_, mat_, norms_, k)
 
     return rows.mapInPandas(score, CONTENT_SCHEMA)
 

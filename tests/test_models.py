@@ -13,6 +13,7 @@ from platewise.operators import clustering as cl
 from platewise.operators.nearest import nearest_by_cosine
 from platewise.operators import iforest
 from platewise.operators import ratings as rt
+from platewise.operators import recommend as rec
 from platewise.operators import similarity as sim
 
 
@@ -244,3 +245,20 @@ def test_global_split_share_on_ratings(spark, data_root):
         share = counts.get("test", 0) / n
         tolerance = 0.01 if n >= 10_000 else 0.05
         assert n >= 500 and abs(share - 0.2) <= tolerance
+
+
+def test_content_scores_are_held_for_a_few_diners_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(rec, "SCORES_AT_ONCE", 6)
+    foods = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(3)], "food_id long, vector array<double>")
+    diners = spark.createDataFrame([(u, [1.0, u / 4]) for u in range(9)], "user_id long, profile array<double>").coalesce(1)
+    eaten = spark.createDataFrame([(u, 0) for u in range(9)], "user_id long, food_id long")
+    held, top = spark.sparkContext.accumulator(0), rec._top_foods
+
+    def counted(pdf, *rest):
+        assert len(pdf) <= 2
+        held.add(len(pdf))
+        return top(pdf, *rest)
+
+    monkeypatch.setattr(rec, "_top_foods", counted)
+    rows = rec.content_recommendations(diners, foods, eaten, 1).collect()
+    assert held.value >= 9 and sorted(r.user_id for r in rows) == list(range(9)) and 0 not in {r.food_id for r in rows}
