@@ -262,3 +262,10 @@ def test_content_scores_are_held_for_a_few_diners_at_a_time(spark, monkeypatch):
     monkeypatch.setattr(rec, "_top_foods", counted)
     rows = rec.content_recommendations(diners, foods, eaten, 1).collect()
     assert held.value >= 9 and sorted(r.user_id for r in rows) == list(range(9)) and 0 not in {r.food_id for r in rows}
+
+
+@pytest.mark.parametrize("distinct", [1, 4])
+def test_kmeans_ends_when_diners_have_fewer_distinct_vectors_than_clusters(spark, distinct):
+    rows = [(i, [(i % distinct + 1) / 3, 0.1]) for i in range(50)]  # thirds have no exact binary value
+    labels = _labels(spark.createDataFrame(rows, "user_id long, vec array<double>"))
+    assert len({(i % distinct, c) for i, c in labels.items()}) == len(set(labels.values())) == distinct
