@@ -16,6 +16,8 @@ from platewise.session import materialize
 
 #: Documents whose language is less certain than this are rejected.
 MIN_LANGUAGE_SCORE = 0.4
+#: Python workers live on from stage to stage, and each holds a batch of texts several times over.
+BATCH_BYTES = 1 << 20
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies all stages to the documents of ``sf_dir``."""
-    bound_arrow_batches(spark)
+    bound_arrow_batches(spark, BATCH_BYTES)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "-"))

@@ -55,7 +55,7 @@ def _measure(shingle: int):
         names = ["doc_id", "text_hash", "n", "node", "slice", "counts"]
         for batch in small_batches(batches):
             starts, hashes, node = _sets(batch, shingle)
-            counts += np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS).astype(np.uint32)
+            np.add.at(counts, (hashes % np.uint64(COUNTERS)).astype(np.int64), np.uint32(1))
             none = pa.nulls(len(node))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_hash"], pa.array(np.diff(starts)), pa.array(node), none.cast(pa.int32()), none.cast(pa.binary())], names)
         none = pa.nulls(SLICES, pa.int64())
