@@ -5,6 +5,7 @@ import math
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -269,3 +270,13 @@ def test_kmeans_ends_when_diners_have_fewer_distinct_vectors_than_clusters(spark
     rows = [(i, [(i % distinct + 1) / 3, 0.1]) for i in range(50)]  # thirds have no exact binary value
     labels = _labels(spark.createDataFrame(rows, "user_id long, vec array<double>"))
     assert len({(i % distinct, c) for i, c in labels.items()}) == len(set(labels.values())) == distinct
+
+
+def test_whole_vectors_are_held_for_a_few_diners_at_a_time():
+    n = 2 * cl.ROWS_AT_ONCE + 7
+    columns = [pa.array([cl.WHOLE] * n), pa.array([[i % 3] for i in range(n)], pa.list_(pa.int32())), pa.array([[1.5]] * n)]
+    batch = pa.RecordBatch.from_arrays(columns, ["period", "places", "values"])
+    found = list(cl._nearest(batch, {cl.WHOLE: np.zeros(3)}, {cl.WHOLE: np.eye(3)}))
+    assert max(len(x) for _, _, x, _, _ in found) <= cl.ROWS_AT_ONCE
+    assert np.concatenate([rows for _, rows, *_ in found]).tolist() == list(range(n))
+    assert np.concatenate([best for *_, best, _ in found]).tolist() == [i % 3 for i in range(n)]
