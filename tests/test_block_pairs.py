@@ -1,11 +1,12 @@
 """Pairing all rows with all others, block by block."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 
 from platewise.operators import similarity as sim
-from platewise.operators.block_pairs import on_block_pairs, pack_blocks
+from platewise.operators.block_pairs import PARTS, on_block_pairs, pack_blocks
 
 
 def test_every_pair_of_rows_meets_once(spark):
@@ -25,3 +26,29 @@ def test_vectors_are_not_copied_through_a_shuffle(spark):
     pairs = sim.cosine_pairs(vectors, "id", "a", "b", False)
     assert "hashpartitioning" not in pairs._jdf.queryExecution().executedPlan().toString()
     assert pairs.count() == 190
+
+
+def test_centred_neighbours_stay_few_however_many_blocks(spark, monkeypatch):
+    """Made-up ratings: 60 diners, of whom every third lacks the last item."""
+    monkeypatch.setattr(sim, "BLOCK_ROWS", 5)
+    k, rng = 3, np.random.default_rng(5)
+    has = np.ones((60, 4))
+    has[::3, 3] = 0
+    vec = rng.integers(1, 6, has.shape) * has
+    mean = vec.sum(1) / has.sum(1)
+    rows = [(i, vec[i].tolist(), has[i].tolist(), float(mean[i])) for i in range(60)]
+    table = spark.createDataFrame(rows, "user_id long, vec array<double>, mask array<double>, mean double")
+    found = defaultdict(list)
+    for r in sim.centered_neighbour_terms(table, "user_id", k).collect():
+        assert r.item_idx == 3 and has[r.user_id, 3] == 0
+        found[r.user_id].append((-round(r.similarity, 12), r.neighbour))
+    assert max(map(len, found.values())) <= k * PARTS
+    dev = (vec - mean[:, None]) * has
+    for u in range(0, 60, 3):
+        near = []
+        for v in np.flatnonzero(has[:, 3]):
+            both = has[u] * has[v] > 0
+            root = np.linalg.norm(dev[u, both]) * np.linalg.norm(dev[v, both])
+            if root > 1e-9:
+                near.append((-round(float(dev[u, both] @ dev[v, both] / root), 9), int(v)))
+        assert [(round(s, 9), v) for s, v in sorted(found[u])[:k]] == sorted(near)[:k]
