@@ -13,7 +13,7 @@ from platewise.sources.versioned import VersionedTable
 
 
 def add_days(table: VersionedTable, label: str, days: DataFrame) -> int:
-    """Adds a batch's diner-day totals to the table; writes only the batch's diners.
+    """Adds a batch's diner-day totals to the table; writes only the batch's diners, and only its days if the table is kept by diner and day.
 
     ``arrived`` marks the days that the batch brought, ``known`` those that were there before.
     """
@@ -33,8 +33,9 @@ def diner_day_versions(spark: SparkSession, data_dir: str, root: str | None = No
     """
     kept = meals.kept_lines(meals.apply_cleaning_rules(combined_lines(spark, data_dir))).where(F.col("date").isNotNull())
     month = F.date_format("landed_at", "yyyy-MM").alias("month")
-    arrivals = materialize(kept.groupBy(month, "date", "user_id").agg(*[F.sum(t).alias(t) for t in TOTALS]), "monthly-arrivals")
-    table = VersionedTable(spark, root or fresh_path(spark, "diner-days"), "user_id")
+    days = kept.groupBy(month, "date", "user_id").agg(*[F.sum(t).alias(t) for t in TOTALS])
+    arrivals = materialize(days.sortWithinPartitions("month", "date"), "monthly-arrivals")  # a month's rows lie together in each file
+    table = VersionedTable(spark, root or fresh_path(spark, "diner-days"), "user_id", "date", near="date")
     months = [r["month"] for r in arrivals.select("month").distinct().orderBy("month").collect()]
     versions = [(add_days(table, m, arrivals.where(F.col("month") == m)), m) for m in months]
     if not versions:
@@ -46,16 +47,16 @@ def diner_day_versions(spark: SparkSession, data_dir: str, root: str | None = No
 
 def version_report(table: VersionedTable, versions: list[tuple[int, str]]) -> DataFrame:
     """What each version of a diner-day table changed and holds. Rows are summed by how long they counted, then by version."""
-    arrived, known = F.col("arrived"), F.col("known")
-    spans = table.history().groupBy("written", F.coalesce("replaced", F.lit(versions[-1][0] + 1)).alias("replaced")).agg(
-        F.count_distinct("user_id").alias("diners"), F.count_if(arrived & ~known).alias("added"), F.count_if(arrived & known).alias("changed"),
-        F.count(F.lit(1)).alias("rows"), F.sum("total_calories").alias("total"),
+    arrived, known, history = F.col("arrived"), F.col("known"), table.history()
+    spans = history.groupBy("written", F.coalesce("replaced", F.lit(versions[-1][0] + 1)).alias("replaced")).agg(
+        F.count_if(arrived & ~known).alias("added"), F.count_if(arrived & known).alias("changed"), F.count(F.lit(1)).alias("rows"), F.sum("total_calories").alias("total"),
     )
+    diners = history.groupBy(F.col("written").alias("version")).agg(F.count_distinct("user_id").alias("diners_written"))
     held = spans.withColumn("version", F.explode(F.sequence("written", F.col("replaced") - 1)))
     new = F.col("written") == F.col("version")
     sums = held.groupBy("version").agg(
-        *[F.coalesce(F.sum(F.when(new, F.col(c))), F.lit(0)).alias(name) for c, name in (("diners", "diners_written"), ("added", "days_added"), ("changed", "days_changed"))],
+        *[F.coalesce(F.sum(F.when(new, F.col(c))), F.lit(0)).alias(name) for c, name in (("added", "days_added"), ("changed", "days_changed"))],
         F.sum("rows").alias("days"), F.sum("total").alias("total_calories"),
     )
     named = table.spark.createDataFrame(versions, "version int, month string")
-    return materialize(sums.join(named, "version").select("month", "diners_written", "days_added", "days_changed", "days", "total_calories"), "version-report")
+    return materialize(sums.join(diners, "version").join(named, "version").select("month", "diners_written", "days_added", "days_changed", "days", "total_calories"), "version-report")

@@ -1,6 +1,6 @@
 """A table kept current by batches that write only what changed, with every version readable.
 
-Rows belong to an owner (such as a diner). A batch writes, in a folder of its own, all
+Rows belong to an owner (such as a diner, or a diner's day). A batch writes, in a folder of its own, all
 rows of the owners it touches; the newest rows of an owner count. A version is a
 small list of folders, written as one file, which Spark's commit puts in place by a
 single rename: a stop before it leaves the version before, and nothing is ever
@@ -23,10 +23,13 @@ from pyspark.sql import functions as F
 
 
 class VersionedTable:
-    """``owner`` names the column whose rows are written together. One writer at a time."""
+    """``owner`` names the column, or columns, whose rows are written together. One writer at a time.
 
-    def __init__(self, spark: SparkSession, root: str, owner: str):
-        self.spark, self.root, self.owner = spark, root.rstrip("/"), owner
+    ``near`` names one of them of which a batch has few values, such as a date: only rows with these are searched for a batch's owners.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, *owner: str, near: str | None = None):
+        self.spark, self.root, self.owner, self.near = spark, root.rstrip("/"), list(owner), near
         self._schema = None  # of the rows, once known
         self._newest: tuple[int, int, list[str], list[str]] | None = None
 
@@ -65,9 +68,11 @@ class VersionedTable:
             return None
         rows = self._all_rows(folders)
         if owners is not None:
-            rows = rows.join(owners.select(self.owner).distinct(), self.owner, "left_semi")
-        newest = rows.groupBy(self.owner).agg(F.max("written").alias("written"))
-        return rows.join(newest, [self.owner, "written"], "left_semi")
+            if self.near:
+                rows = rows.where(F.col(self.near).isin([r[0] for r in owners.select(self.near).distinct().collect()]))
+            rows = rows.join(owners.select(*self.owner).distinct(), self.owner, "left_semi")
+        newest = rows.groupBy(*self.owner).agg(F.max("written").alias("written"))
+        return rows.join(newest, [*self.owner, "written"], "left_semi")
 
     def current_version(self) -> int:
         return self._listed()[0]
@@ -83,9 +88,9 @@ class VersionedTable:
         if not folders:
             return None
         rows = self._all_rows(folders)
-        later = F.lead("written").over(Window.partitionBy(self.owner).orderBy("written"))
-        turns = rows.select(self.owner, "written").distinct().withColumn("replaced", later)
-        return rows.join(turns, [self.owner, "written"])
+        later = F.lead("written").over(Window.partitionBy(*self.owner).orderBy("written"))
+        turns = rows.select(*self.owner, "written").distinct().withColumn("replaced", later)
+        return rows.join(turns, [*self.owner, "written"])
 
     def update(self, label: str, owners: DataFrame, merge: Callable[[DataFrame | None], DataFrame]) -> int:
         """Replaces the rows of ``owners`` by ``merge(their rows so far)`` as a new version, unless ``label`` was applied before.
@@ -109,6 +114,6 @@ class VersionedTable:
         if rows is None:
             return
         folder = f"{version:06d}-compact-{uuid.uuid4().hex[:8]}"
-        rows = rows.repartition(files, self.owner) if files else rows.repartition(self.owner)
+        rows = rows.repartition(files, *self.owner) if files else rows.repartition(*self.owner)
         rows.write.parquet(f"{self.root}/rows/{folder}")
         self._commit(version, revision + 1, [folder], labels)

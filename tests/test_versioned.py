@@ -5,7 +5,7 @@ import datetime
 import pytest
 
 from platewise.functions.columns import TOTALS
-from platewise.plans.diner_days import add_days
+from platewise.plans.diner_days import add_days, version_report
 from platewise.sources.versioned import VersionedTable
 
 DAY = datetime.date(2024, 1, 1)
@@ -56,3 +56,14 @@ def test_a_stopped_batch_leaves_the_table_and_can_be_repeated(spark, table, monk
     assert _read(table) == {(0, 1): 11} and table.current_version() == 2
     with pytest.raises(ValueError):
         table.read(9)
+
+
+def test_a_table_kept_by_day_writes_only_the_days_of_a_batch(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "user_id", "date", near="date")
+    days = [[(0, 1, 10.0), (1, 1, 20.0), (0, 2, 5.0)], [(0, 1, 1.0), (2, 1, 3.0)]]
+    versions = [(add_days(table, label, _days(spark, rows)), label) for label, rows in zip("ab", days)]
+    assert _read(table, 1) == {(0, 1): 10, (1, 1): 20, (0, 2): 5}
+    assert _read(table) == {(0, 1): 11, (1, 1): 20, (2, 1): 3, (0, 2): 5}
+    assert sorted(((r.date - DAY).days, r.user_id) for r in table.history().where("written = 2").collect()) == [(0, 1), (2, 1)]
+    report = {r.month: tuple(r)[1:] for r in version_report(table, versions).collect()}
+    assert report == {"a": (2, 3, 0, 3, 35.0), "b": (1, 1, 1, 4, 39.0)}
