@@ -134,3 +134,19 @@ def test_normalize_for_compare(spark):
 
     df = spark.createDataFrame([("Monday", True), ("Sunday", False)], "weekday string, is_anomaly boolean")
     assert [tuple(r) for r in normalize_for_compare(df).collect()] == [(1, 1), (7, 0)]
+
+
+def test_lines_are_numbered_without_their_catalog_columns(spark, monkeypatch):
+    numbered, number = [], meals.number_lines
+
+    def seen(lines, *args, **kwargs):
+        numbered.append(lines.columns)
+        return number(lines, *args, **kwargs)
+
+    monkeypatch.setattr(meals, "number_lines", seen)
+    raw = spark.createDataFrame([(1, 0, "2024-05-02", "08:00:00", 7, 2.0), (1, 0, "2024-05-01", "08:00:00", 8, 1.0)],
+                                "user_id long, meal_id long, date string, time string, food_id long, quantity double")
+    catalog = spark.createDataFrame([(7, "Soup", "30", "1", "2", "3")], "food_id long, food_name string, calories string, lipids string, carbs string, protein string")
+    found = meals.combine_meals(raw, catalog).orderBy("meal_record_id").collect()
+    assert [(r["meal_record_id"], r["food_id"], r["food_name"], r["total_calories"]) for r in found] == [(1, 8, None, None), (2, 7, "Soup", 60.0)]
+    assert not {"food_name", "calories", "total_calories"} & set(numbered[0])
