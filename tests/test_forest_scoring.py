@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from platewise.operators import iforest
 from platewise.plans import model_jobs
@@ -40,3 +41,30 @@ def test_importance_scores_lines_once_and_once_for_each_feature(spark, data_root
     monkeypatch.setattr(model_jobs, "apply_detector", counted)
     assert model_jobs.permutation_importance(spark, data_dir).count() == 6
     assert scored.value == 7 * model_jobs.detector_inputs(spark, data_dir).count()
+
+
+@pytest.mark.parametrize("job", ["iforest_score", "anomaly_full_scoring", "anomaly_training"])
+def test_fitting_and_judging_lines_scores_each_once(spark, data_root, monkeypatch, job):
+    data_dir = f"{data_root}/sf0.001"
+    scored = spark.sparkContext.accumulator(0)
+    score = iforest.score_lines
+
+    def counted(lines, *args):
+        def count(batches):
+            for pdf in batches:
+                scored.add(len(pdf))
+                yield pdf
+
+        return score(lines.mapInPandas(count, lines.schema), *args)
+
+    monkeypatch.setattr(iforest, "score_lines", counted)
+    assert getattr(model_jobs, job)(spark, data_dir).count() > 0
+    assert scored.value == model_jobs.detector_inputs(spark, data_dir).count()
+
+
+def test_scored_lines_keep_large_ids_beside_null_ones(spark):
+    rows = [(2**60 + 1, 1.0), (None, 2.0), (7, None)]
+    nodes = spark.createDataFrame([(0, 0, 0, 1.5, 1, 2, 3, 0), (0, 1, -1, 0.0, -1, -1, 1, 1), (0, 2, -1, 0.0, -1, -1, 2, 1)], iforest.NODE_SCHEMA)
+    found = iforest.score_lines(spark.createDataFrame(rows, "id long, x double").coalesce(1), nodes, ["x"], ["id"], 3).collect()
+    assert [r["id"] for r in found] == [2**60 + 1, None, 7]
+    assert found[0]["anomaly_score"] < found[1]["anomaly_score"] == found[2]["anomaly_score"]
