@@ -288,3 +288,18 @@ def test_texts_are_taken_in_batches_of_bounded_size():
     batch = pa.record_batch([pa.array(["word " * 20_000] * 50)], ["text"])  # 100 kB each
     sizes = [len(b) for b in small_batches([batch])]
     assert sum(sizes) == 50 and max(sizes) <= 11
+
+
+def test_packing_on_its_own_bounds_its_batches_of_text(spark, monkeypatch):
+    import corpus_pipeline
+
+    monkeypatch.setenv("TOKENIZER_DIR", "/tokenizers")  # only named, as nothing is encoded here
+    docs = spark.createDataFrame([(1, "a", "en", "web")], "doc_id long, text string, lang string, source string")
+    size = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(size)
+    try:
+        spark.conf.set(size, "99999999")
+        corpus_pipeline.pack_sequences(spark, docs, "")
+        assert int(spark.conf.get(size)) == corpus_pipeline.ENCODED_BYTES
+    finally:
+        spark.conf.set(size, before)
