@@ -70,3 +70,12 @@ def test_lines_without_a_diner_are_landed(spark, tmp_path):
     payloads.land_lines(lines, str(tmp_path / "landed"))
     landed = spark.read.option("header", "true").csv(str(tmp_path / "landed"))
     assert sorted(r.user_id or "" for r in landed.collect()) == ["", "7"]
+
+
+def test_many_small_landed_files_are_written_by_several_tasks(spark, tmp_path):
+    from platewise.sources.payloads import land_lines
+
+    lines = spark.range(40).selectExpr("id as user_id", "id as meal_id", "date'2024-05-01' as date", "'08:00:00' as time", "id as food_id", "1.0D as quantity")
+    land_lines(lines, str(tmp_path / "landed"))
+    files = [f.name for f in (tmp_path / "landed").rglob("*.csv")]
+    assert len(files) == 40 and len({f.split("-")[1] for f in files}) > 1
